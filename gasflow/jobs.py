@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasflow.config import GASES, PRODUCT_COLUMNS
-from gasflow.functions import day_of
+from gasflow.config import GASES, L1_FOLDERS, PRODUCT_COLUMNS, resolution_label
+from gasflow.functions import day_of, month_key
 from gasflow.operators import grid, marks, minutes, product, readings, resample, sites
 from gasflow.plans import l0 as l0_plan
+from gasflow.plans import l1 as l1_plan
 from gasflow.session import new_run_dir
-from gasflow.sources import raw
+from gasflow.sources import export, raw, store
 from gasflow.tables import Tables
 
 # Keywords of the raw-file selection job: August and September 2019, no
@@ -329,3 +330,170 @@ def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return marks.late_readings(_frames(spark, folder).kept, t.l0_minutes, t.progress)
 
+
+
+# Text exports and the product store -------------------------------------------
+
+
+def _usable_product(t: Tables) -> DataFrame:
+    usable = sites.usable_sites(t.sites).select("site")
+    return t.l0_minutes.join(usable, "site", "left_semi")
+
+
+def _l0_variables(t: Tables) -> DataFrame:
+    ranked = select_site_variables(t.spark, t.folder)
+    return export.variable_lists(ranked, "l0")
+
+
+def site_banner(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return export.site_banner(product.product_months(t.l0_minutes), t.sites)
+
+
+def export_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one Latin-1 product file per site-month below a fresh folder;
+    returns their lines."""
+    t = Tables(spark, folder)
+    run = new_run_dir(spark, "export_product")
+    lines = export.product_lines(_usable_product(t), t.sites, _l0_variables(t))
+    staged = export.write_text_files(lines, f"{run}/files", f"{run}/staging")
+    return staged.select("file_name", F.col("line_no").cast("long"), "text")
+
+
+def export_missing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one report file per site-month next to the product files;
+    returns their lines."""
+    t = Tables(spark, folder)
+    run = new_run_dir(spark, "export_missing_report")
+    lines = export.report_lines(product.missing_report(_usable_product(t)), t.sites)
+    staged = export.write_text_files(lines, f"{run}/files", f"{run}/staging")
+    return staged.select("file_name", F.col("line_no").cast("long"), "text")
+
+
+def _export_all(spark: SparkSession, t: Tables, name: str) -> str:
+    run = new_run_dir(spark, name)
+    usable = _usable_product(t)
+    product_files = export.product_lines(usable, t.sites, _l0_variables(t))
+    export.write_text_files(product_files, f"{run}/files", f"{run}/staging_product")
+    reports = export.report_lines(product.missing_report(usable), t.sites)
+    export.write_text_files(reports, f"{run}/files", f"{run}/staging_report")
+    return f"{run}/files"
+
+
+def read_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports the stored product, then reads the files back."""
+    t = Tables(spark, folder)
+    root = _export_all(spark, t, "read_product")
+    return export.read_product_files(spark, f"{root}/*/*_L0_*.dat")
+
+
+def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports products and reports into site folders, then lists the
+    published months from the file names."""
+    t = Tables(spark, folder)
+    root = _export_all(spark, t, "product_catalog")
+    return export.product_catalog(spark, root)
+
+
+def write_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the product by site and month (twice, to show the rewrite is
+    idempotent); returns one row per written partition."""
+    t = Tables(spark, folder)
+    path = f"{new_run_dir(spark, 'write_monthly')}/product"
+    store.write_product(t.l0_minutes, path)
+    store.write_product(t.l0_minutes, path)
+    stored = store.read_product_store(spark, path)
+    return stored.groupBy("site", "month").agg(
+        F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
+# Incremental L0 -----------------------------------------------------------------
+
+
+def advance_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs a fresh L0 build; returns the progress entries it appended."""
+    written = build_l0(spark, folder)
+    return marks.month_marks(written, "L0").select("site", "month", "level", "mark")
+
+
+def append_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows of months the new batch also covers, stacked with the
+    batch's rows from the site's L0 mark on."""
+    t = Tables(spark, folder)
+    new = _frames(spark, folder, with_variables=True).product.withColumn("month", month_key(F.col("ts")))
+    stored = t.l0_minutes.withColumn("month", month_key(F.col("ts")))
+    both = new.select("site", "month").distinct().join(stored.select("site", "month").distinct(), ["site", "month"])
+    current = marks.current_marks(t.progress, "L0")
+    new_rows = (
+        new.join(both, ["site", "month"], "left_semi").join(current, "site", "left")
+        .where(F.col("mark").isNull() | (F.col("ts") >= F.col("mark")))
+        .select("site", "ts", *PRODUCT_COLUMNS, F.lit("new").alias("origin"))
+    )
+    old_rows = stored.join(both, ["site", "month"], "left_semi").select(
+        "site", "ts", *PRODUCT_COLUMNS, F.lit("stored").alias("origin")
+    )
+    return old_rows.unionByName(new_rows)
+
+
+def incremental_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeds a store from the stored product and its progress history, then
+    publishes all landed lines into it as one batch."""
+    t = Tables(spark, folder)
+    paths = l0_plan.L0Paths(new_run_dir(spark, "incremental_publish"))
+    l0_plan.seed_store(spark, t.l0_minutes, t.progress, paths)
+    return l0_plan.incremental_publish(spark, t.log_lines, t.sites, t.site_variables, paths)
+
+
+def replay_incremental_l0(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeds a store, then publishes the landed lines one arrival day at a
+    time."""
+    t = Tables(spark, folder)
+    paths = l0_plan.L0Paths(new_run_dir(spark, "replay_incremental_l0"))
+    l0_plan.seed_store(spark, t.l0_minutes, t.progress, paths)
+    return l0_plan.replay_incremental(spark, t.log_lines, t.sites, t.site_variables, paths)
+
+
+# L1 -------------------------------------------------------------------------------
+
+
+def build_l1(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    root = new_run_dir(spark, "build_l1")
+    store.seed_progress(t.progress, l1_plan.L1Paths(root).progress)
+    return l1_plan.build_l1(spark, t.l0_minutes, t.thresholds, t.progress, root)
+
+
+def l1_missing_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    rows = l1_plan.l1_rows(l1_plan.pending_input(t.l0_minutes, t.progress), resample.threshold_map(t.thresholds))
+    return l1_plan.l1_missing_report(rows)
+
+
+def l1_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeds a progress history, then brings L1 up to date month by month."""
+    t = Tables(spark, folder)
+    root = new_run_dir(spark, "l1_catch_up")
+    progress_path = l1_plan.L1Paths(root).progress
+    store.seed_progress(t.progress, progress_path)
+    return l1_plan.l1_catch_up(spark, t.l0_minutes, t.thresholds, progress_path, root)
+
+
+def export_l1_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds L1 and writes one banner-headed file per site, resolution and
+    month into one folder per resolution; returns the files' lines."""
+    t = Tables(spark, folder)
+    run = new_run_dir(spark, "export_l1_product")
+    rows = l1_plan.l1_rows(l1_plan.pending_input(t.l0_minutes, t.progress), resample.threshold_map(t.thresholds))
+    ranked = select_site_variables(spark, folder)
+    variables = export.variable_lists(ranked, "l1")
+    parts = []
+    for m, name in L1_FOLDERS.items():
+        part = rows.where(F.col("resolution") == resolution_label(m)).drop("resolution")
+        lines = export.product_lines(part, t.sites, variables, level="L1")
+        parts.append(lines.withColumn("folder", F.lit(name)))
+    lines = parts[0]
+    for part in parts[1:]:
+        lines = lines.unionByName(part)
+    staged = export.write_text_files(lines, f"{run}/files", f"{run}/staging", folder_col="folder")
+    return staged.select("folder", "file_name", F.col("line_no").cast("long"), "text")

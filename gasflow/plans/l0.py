@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from gasflow.config import PRODUCT_COLUMNS
 from gasflow.functions import day_of, round_fixed
-from gasflow.operators.grid import fill_grid, minute_grid
-from gasflow.operators.marks import month_marks
+from gasflow.operators.grid import fill_grid, minute_grid, reading_bounds
+from gasflow.operators.marks import current_marks, month_marks
 from gasflow.operators.minutes import minute_gate, minute_stats
-from gasflow.operators.product import missing_report
+from gasflow.operators.product import merge_overlap, missing_report
 from gasflow.operators.readings import dedup_readings, local_readings
 from gasflow.operators.sites import broadcast_if_small, enabled_product_columns, quarantined_readings
 from gasflow.session import cut_lineage
@@ -113,8 +113,9 @@ class L0Paths:
 
 
 def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, mode: str = "overwrite") -> DataFrame:
-    """Parse the lines once, store accepted readings by site and UTC date and
-    rejected lines in quarantine, and return the stored readings."""
+    """Parse the lines once (materialised in the checkpoint folder), store
+    accepted readings by site and UTC date and rejected lines in quarantine,
+    and return the accepted readings."""
     parsed = parsed_lines(log_lines).withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
     parsed = cut_lineage(parsed)
     readings = readings_from(parsed).withColumn("day", day_of(F.col("ts")))
@@ -123,11 +124,7 @@ def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, mode: str
         .option("partitionOverwriteMode", "dynamic").partitionBy("site", "day").parquet(paths.readings)
     )
     rejects_from(parsed).write.mode(mode).parquet(paths.quarantine)
-    return read_readings(spark, paths.readings)
-
-
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("day")
+    return readings_from(parsed)
 
 
 def publish(frames: L0Frames, paths: L0Paths, product: DataFrame | None = None) -> DataFrame:
@@ -148,3 +145,88 @@ def build_l0(spark: SparkSession, log_lines: DataFrame, sites: DataFrame, site_v
     quarantined_readings(readings, sites).write.mode("overwrite").parquet(paths.quarantine_sites)
     frames = L0Frames(readings, sites, site_variables)
     return publish(frames, paths)
+
+
+def merge_batch(new_product: DataFrame, stored: DataFrame, marks: DataFrame, oldest: DataFrame) -> DataFrame:
+    """Rows of every site-month a new batch touches.
+
+    A month the store lacks is the batch's rows. A stored month is its stored
+    rows plus the batch's rows at or after the site's current L0 mark (the
+    site's oldest batch reading when it has none), collapsed per minute by
+    null-skipping means and rounded to four places; earlier batch rows are
+    dropped. ``marks`` is (site, mark), ``oldest`` is (site, oldest).
+    """
+    new = new_product.withColumn("month", F.date_format(F.to_date("ts"), "yyyy-MM"))
+    stored_months = stored.select("site", "month").distinct().withColumn("_stored", F.lit(True))
+    touched = new.select("site", "month").distinct()
+    limits = marks.join(oldest, "site", "full").select(
+        "site", F.coalesce(F.col("mark"), F.col("oldest")).alias("_from")
+    )
+    new = new.join(stored_months, ["site", "month"], "left").join(broadcast_if_small(limits), "site", "left")
+    fresh = new.where(F.col("_stored").isNull()).select("site", "ts", *PRODUCT_COLUMNS)
+    late_ok = F.col("_from").isNull() | (F.col("ts") >= F.col("_from"))
+    appended = new.where(F.col("_stored") & late_ok).select("site", "ts", *PRODUCT_COLUMNS)
+    old = stored.join(touched, ["site", "month"], "left_semi").select("site", "ts", *PRODUCT_COLUMNS)
+    merged = merge_overlap(old.unionByName(appended))
+    rounded = merged.select("site", "ts", *[round_fixed(F.col(c)).alias(c) for c in PRODUCT_COLUMNS])
+    return fresh.unionByName(rounded)
+
+
+def incremental_publish(spark: SparkSession, log_lines: DataFrame, sites: DataFrame, site_variables: DataFrame,
+                        paths: L0Paths) -> DataFrame:
+    """Publish a batch of landed lines into the store at ``paths``: parse and
+    quarantine the batch, build its product, merge it into the months it
+    touches, overwrite only those partitions, refresh their reports, then
+    append their marks. Returns the touched months' rows."""
+    batch = ingest(spark, log_lines, paths, mode="append")
+    quarantined_readings(batch, sites).write.mode("append").parquet(paths.quarantine_sites)
+    frames = L0Frames(batch, sites, site_variables)
+    marks = current_marks(store.read_progress(spark, paths.progress), "L0")
+    oldest = reading_bounds(frames.kept).select("site", "oldest")
+    stored = store.read_product_store(spark, paths.product)
+    merged = merge_batch(frames.product, stored, marks, oldest)
+    return publish(frames, paths, merged)
+
+
+def seed_store(spark: SparkSession, l0_minutes: DataFrame, progress: DataFrame, paths: L0Paths) -> None:
+    """Start a store and progress history from existing tables."""
+    store.write_product(l0_minutes.select("site", "ts", *PRODUCT_COLUMNS), paths.product)
+    store.seed_progress(progress, paths.progress)
+
+
+def replay_incremental(spark: SparkSession, log_lines: DataFrame, sites: DataFrame, site_variables: DataFrame,
+                       paths: L0Paths, max_batches: int | None = None) -> DataFrame:
+    """Publish the landed lines batch by batch, one batch per UTC date of
+    arrival in ascending order, each run seeing the store and marks the
+    previous one left. Finished batches are recorded under the store, so a
+    rerun after a stop resumes at the first unfinished batch. Returns the
+    final store rows of every month touched by a batch."""
+    done_path = f"{paths.root}/batches_done"
+    arrivals = log_lines.select(F.to_date("received_at").alias("batch")).distinct()
+    batches = sorted(r["batch"] for r in arrivals.collect())
+    done = set()
+    if _exists(spark, done_path):
+        done = {r["batch"] for r in spark.read.parquet(done_path).collect()}
+    ran = 0
+    for batch in batches:
+        if batch in done:
+            continue
+        if max_batches is not None and ran >= max_batches:
+            break
+        lines = log_lines.where(F.to_date("received_at") == F.lit(batch))
+        touched = incremental_publish(spark, lines, sites, site_variables, paths)
+        (
+            touched.select("site", F.date_format(F.to_date("ts"), "yyyy-MM").alias("month")).distinct()
+            .write.mode("append").parquet(f"{paths.root}/touched_months")
+        )
+        spark.createDataFrame([(batch,)], "batch date").write.mode("append").parquet(done_path)
+        ran += 1
+    months = spark.read.parquet(f"{paths.root}/touched_months").distinct()
+    final = store.read_product_store(spark, paths.product)
+    return final.join(months, ["site", "month"], "left_semi").select("site", "ts", *PRODUCT_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -137,11 +137,10 @@ def field_token(name: str) -> Column:
     return F.when(pos > 0, F.get(F.col("fields"), pos - 1))
 
 
-def parsed_lines(log_lines: DataFrame, include: str | Sequence[str] | None = None,
-                 exclude: str | None = None) -> DataFrame:
-    """Every non-blank data line with its UTC timestamp, numeric fields and
-    verdict: ``reason`` is null for an accepted line."""
-    bound = bind_layouts(decoded_lines(log_lines, include, exclude))
+def classify(bound: DataFrame) -> DataFrame:
+    """Parse bound data lines (fields plus their file's layout) into UTC
+    timestamp, numeric fields and verdict: ``reason`` is null for an
+    accepted line."""
     ts = parse_timestamp(field_token("DATE"), field_token("TIME"))
     too_many = F.col("n_fields") > F.col("n_header")
     reason = (
@@ -155,6 +154,41 @@ def parsed_lines(log_lines: DataFrame, include: str | Sequence[str] | None = Non
     )
 
 
+def parsed_lines(log_lines: DataFrame, include: str | Sequence[str] | None = None,
+                 exclude: str | None = None) -> DataFrame:
+    """Every non-blank data line of the landed lines, parsed and judged."""
+    return classify(bind_layouts(decoded_lines(log_lines, include, exclude)))
+
+
+def file_rows_to_lines(files: DataFrame) -> DataFrame:
+    """Whole landed files (site, file_path, received_at, content) to decoded
+    lines bound to the header of their own file, without a join: each file
+    is one row, so its header travels with its lines. Works on streams."""
+    lines = files.select(
+        "site", *FILE_KEY,
+        F.split(F.regexp_replace(F.decode("content", "ISO-8859-1"), "\n$", ""), "\n").alias("_lines"),
+    )
+    header = split_fields(F.element_at("_lines", 1))
+    exploded = lines.select(
+        "site", *FILE_KEY, header.alias("header_names"), F.posexplode("_lines").alias("_pos", "text")
+    )
+    bound = exploded.select(
+        "site", *FILE_KEY, (F.col("_pos") + 1).cast("long").alias("line_no"), "text",
+        split_fields(F.col("text")).alias("fields"), "header_names",
+    ).where((F.col("line_no") > 1) & (F.size("fields") > 0))
+    positions = {
+        f"_pos_{name}": F.array_position("header_names", F.lit(name)).cast("int") for name in RAW_TEXT_FIELDS
+    }
+    return bound.withColumns(positions).withColumn("n_header", F.size("header_names")).withColumn(
+        "n_fields", F.size("fields").cast("int")
+    )
+
+
+def parsed_files(files: DataFrame) -> DataFrame:
+    """Every non-blank data line of whole landed files, parsed and judged."""
+    return classify(file_rows_to_lines(files))
+
+
 def readings_from(parsed: DataFrame) -> DataFrame:
     """Accepted lines as readings (key: file_path, received_at, line_no)."""
     return parsed.where(F.col("reason").isNull()).select("site", *LINE_KEY, "ts", *READING_FIELDS)

@@ -1,0 +1,27 @@
+"""Aggregates whose result does not depend on the order rows are combined.
+
+A double sum depends on the order partial sums meet, which varies with the
+partitioning, and a mean sitting on a rounding tie can then round either way
+between runs. ``exact_mean`` sums the values as fixed-point integers (exact
+and order-free) and divides once, so a rerun, a different partitioning and
+another engine computing the same expression all give the same double.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Fixed-point scale of the exact sums: ten decimal places, more than the
+# analyzers print.
+MEAN_SCALE = 1e10
+
+
+def exact_mean(value: Column, scale: float = MEAN_SCALE) -> Column:
+    """Null-skipping mean from an exact fixed-point sum. Values too large for
+    the fixed-point range fall back to the plain double mean."""
+    scaled = F.rint(value * F.lit(scale)).try_cast("long")
+    total = F.try_sum(scaled)
+    exact = total.cast("double") / F.lit(scale) / F.count(value)
+    fits = total.isNotNull() & (F.count(scaled) == F.count(value))
+    return F.when(F.count(value) > 0, F.when(fits, exact).otherwise(F.avg(value)))

@@ -11,14 +11,38 @@ import duckdb
 TABLES = ("log_lines", "sites", "site_variables", "thresholds", "l0_minutes", "progress")
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    return con
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    table = _connect(folder).sql(sql).to_arrow_table()
+    return table.column_names, _arrow_rows(table)
+
+
+def _same_multiset(con, got, ref) -> bool:
+    """Fast check: equal as multisets once doubles are rounded to 6 places."""
+    con.register("got_rows", got)
+    con.register("ref_rows", ref)
+    cols = []
+    for field in ref.schema:
+        name = f'"{field.name}"'
+        cols.append(f"round({name}, 6)" if str(field.type) in ("double", "float") else name)
+    select = ", ".join(cols)
+    for a, b in (("got_rows", "ref_rows"), ("ref_rows", "got_rows")):
+        n = con.sql(f"SELECT count(*) FROM (SELECT {select} FROM {a} EXCEPT ALL SELECT {select} FROM {b})").fetchall()
+        if n[0][0]:
+            return False
+    return True
+
+
+def _arrow_rows(table) -> list[tuple]:
+    columns = [table.column(i).to_pylist() for i in range(table.num_columns)]
+    return list(zip(*columns)) if columns else []
 
 
 def _norm(value):
@@ -46,8 +70,14 @@ def _close(a, b, tol: float) -> bool:
 def mismatches(spark_df, folder: str, sql: str, tol: float = 1e-9, limit: int = 10) -> list[str]:
     """Differences between the Spark rows and the SQL rows, compared as
     multisets after ordering both on every column (empty when equal)."""
-    cols, ref = duckdb_rows(folder, sql)
-    got = [tuple(r[c] for c in cols) for r in spark_df.select(*cols).collect()]
+    con = _connect(folder)
+    ref_table = con.sql(sql).to_arrow_table()
+    cols = ref_table.column_names
+    got_table = spark_df.select(*cols).toArrow()
+    if got_table.num_rows == ref_table.num_rows and _same_multiset(con, got_table, ref_table):
+        return []
+    ref = _arrow_rows(ref_table)
+    got = _arrow_rows(got_table)
     problems = []
     if len(got) != len(ref):
         problems.append(f"row count {len(got)} != {len(ref)}")

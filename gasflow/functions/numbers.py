@@ -20,10 +20,19 @@ def sentinel_to_null(value: Column) -> Column:
     return F.when(~is_sentinel(value), value)
 
 
+def number_or_null(token: Column) -> Column:
+    """A token in decimal or exponent form as a double, else null."""
+    return F.when(token.rlike(NUMBER_PATTERN), token.try_cast("double"))
+
+
+def valid_number(value: Column) -> Column:
+    """A parsed number, null when NaN, infinite (overflow) or a sentinel."""
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    return F.when(finite & ~is_sentinel(value), value)
+
+
 def parse_number(token: Column) -> Column:
     """A raw token as a double; null for markers (NAN, null, NULL), any
     non-number, the sentinels -9999 and -99999 (in any spelling) and values
     that overflow. Never NaN or infinite."""
-    value = F.when(token.rlike(NUMBER_PATTERN), token.try_cast("double"))
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite & ~is_sentinel(value), value)
+    return valid_number(number_or_null(token))

@@ -79,6 +79,16 @@ def rejects_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, arrival day and reason: quarantined raw lines and the files
+    they came from, to spot analyzer or transfer faults early."""
+    rejects = raw.rejects_quarantine(Tables(spark, folder).log_lines)
+    return rejects.groupBy("site", F.to_date("received_at").alias("arrival_day"), "reason").agg(
+        F.count("*").alias("n_lines"),
+        F.count_distinct("file_path", "received_at").alias("n_files"),
+    )
+
+
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return raw.file_inventory(Tables(spark, folder).log_lines)
 

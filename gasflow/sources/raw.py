@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from gasflow.config import FILE_KEY, LINE_KEY, RAW_TEXT_FIELDS, READING_FIELDS
 from gasflow.functions import parse_number, parse_timestamp
+from gasflow.functions.numbers import number_or_null, valid_number
 
 # One field: a run of characters other than space, tab and carriage return.
 FIELD_PATTERN = r"[^ \t\r]+"
@@ -70,6 +71,13 @@ def split_fields(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 0)
 
 
+def not_blank(text: Column) -> Column:
+    """The line holds at least one field. A first-match search, cheap enough
+    that the optimizer may evaluate it before the dedup shuffle while the
+    full split runs after it, in parallel."""
+    return text.rlike(r"[^ \t\r]")
+
+
 def decoded_lines(log_lines: DataFrame, include: str | Sequence[str] | None = None,
                   exclude: str | None = None) -> DataFrame:
     """Distinct landed lines, decoded from Latin-1 and split into fields.
@@ -113,7 +121,7 @@ def file_layouts(lines: DataFrame, names: Sequence[str] = RAW_TEXT_FIELDS,
 def data_lines(lines: DataFrame, skip: Iterable[int] = ()) -> DataFrame:
     """Non-blank lines after the header that are not skipped."""
     skipped = list(skip)
-    keep = (F.col("line_no") > header_line_no(skipped)) & (F.size("fields") > 0)
+    keep = (F.col("line_no") > header_line_no(skipped)) & not_blank(F.col("text"))
     if skipped:
         keep = keep & ~F.col("line_no").isin(skipped)
     return lines.where(keep)
@@ -140,18 +148,29 @@ def field_token(name: str) -> Column:
 def classify(bound: DataFrame) -> DataFrame:
     """Parse bound data lines (fields plus their file's layout) into UTC
     timestamp, numeric fields and verdict: ``reason`` is null for an
-    accepted line."""
-    ts = parse_timestamp(field_token("DATE"), field_token("TIME"))
+    accepted line.
+
+    The parse is staged through aliased columns (token, then number, then
+    checks) so each regular expression and cast runs once per field; the
+    optimizer keeps the stages apart rather than inline a costly expression
+    several times.
+    """
+    keys = ["site", *LINE_KEY, "text", "n_fields", "n_header"]
+    tokens = bound.select(*keys, *[field_token(name).alias(f"_tok_{name}") for name in ("DATE", "TIME", *READING_FIELDS)])
+    numbers = tokens.select(
+        *keys,
+        parse_timestamp(F.col("_tok_DATE"), F.col("_tok_TIME")).alias("ts"),
+        *[number_or_null(F.col(f"_tok_{name}")).alias(f"_num_{name}") for name in READING_FIELDS],
+    )
+    values = numbers.select(
+        *keys, "ts", *[valid_number(F.col(f"_num_{name}")).alias(name) for name in READING_FIELDS]
+    )
     too_many = F.col("n_fields") > F.col("n_header")
     reason = (
         F.when(too_many, F.lit(REASON_TOO_MANY_FIELDS))
         .when(F.col("ts").isNull(), F.lit(REASON_BAD_TIMESTAMP))
     )
-    values = [parse_number(field_token(name)).alias(name) for name in READING_FIELDS]
-    return (
-        bound.select("site", *LINE_KEY, "text", "n_fields", "n_header", ts.alias("ts"), *values)
-        .withColumn("reason", reason)
-    )
+    return values.withColumn("reason", reason)
 
 
 def parsed_lines(log_lines: DataFrame, include: str | Sequence[str] | None = None,
@@ -175,7 +194,7 @@ def file_rows_to_lines(files: DataFrame) -> DataFrame:
     bound = exploded.select(
         "site", *FILE_KEY, (F.col("_pos") + 1).cast("long").alias("line_no"), "text",
         split_fields(F.col("text")).alias("fields"), "header_names",
-    ).where((F.col("line_no") > 1) & (F.size("fields") > 0))
+    ).where((F.col("line_no") > 1) & not_blank(F.col("text")))
     positions = {
         f"_pos_{name}": F.array_position("header_names", F.lit(name)).cast("int") for name in RAW_TEXT_FIELDS
     }

@@ -93,3 +93,18 @@ lags AS (SELECT site, (epoch_us(received_at) - epoch_us(last_ts)) / 60000000.0 A
 SELECT site, count(*) AS n_files, avg(lag) AS mean_lag_minutes, max(lag) AS max_lag_minutes,
   count(*) FILTER (WHERE lag > 1440) AS n_over_day
 FROM lags GROUP BY site"""
+
+REJECTS_QUARANTINE_KEYS = "WITH" + PARSED_CTE + """
+SELECT site, file_path, received_at, line_no,
+  CASE WHEN n_fields > n_header THEN 'too_many_fields' ELSE 'bad_timestamp' END AS reason
+FROM parsed WHERE NOT (n_fields <= n_header AND ts IS NOT NULL)"""
+
+QUARANTINE_SUMMARY = "WITH" + PARSED_CTE + """,
+rejected AS (
+  SELECT site, file_path, received_at,
+    CASE WHEN n_fields > n_header THEN 'too_many_fields' ELSE 'bad_timestamp' END AS reason
+  FROM parsed WHERE NOT (n_fields <= n_header AND ts IS NOT NULL)
+)
+SELECT site, CAST(received_at AS DATE) AS arrival_day, reason, count(*) AS n_lines,
+  count(DISTINCT (file_path, received_at)) AS n_files
+FROM rejected GROUP BY site, CAST(received_at AS DATE), reason"""

@@ -14,7 +14,8 @@ from gasflow.sources import raw_sql
 from tests.compare import mismatches
 
 REFERENCE = {
-    raw_sql: ["load_raw_readings", "reject_malformed", "parse_timestamp", "select_raw_files", "arrival_lag_profile"],
+    raw_sql: ["load_raw_readings", "reject_malformed", "parse_timestamp", "select_raw_files", "arrival_lag_profile",
+              "quarantine_summary"],
     l0_sql: ["attach_site", "mask_by_species", "to_site_time", "dedup_readings", "minute_stats", "minute_gate",
              "publish_columns", "round_fixed", "site_minute_stats", "time_bounds", "minute_grid", "fill_grid",
              "unknown_site_lines", "duplicate_readings_report", "l0_audit"],
@@ -35,3 +36,10 @@ def test_job_matches_reference_sql(spark, data_root, folder_name, module, name):
         folder = os.path.join(os.path.dirname(data_root.rstrip("/")), folder_name)
     problems = mismatches(getattr(jobs, name)(spark, folder), folder, getattr(module, name.upper()))
     assert not problems, problems
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_quarantine_keys_and_reasons(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    problems = mismatches(jobs.rejects_quarantine(spark, folder), folder, raw_sql.REJECTS_QUARANTINE_KEYS)
+    assert not problems, problems

@@ -67,7 +67,8 @@ def load_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stores readings and quarantine below a fresh folder; returns the
     stored readings."""
     paths = l0_plan.L0Paths(new_run_dir(spark, "load_raw_readings"))
-    stored = l0_plan.ingest(spark, Tables(spark, folder).log_lines, paths)
+    l0_plan.ingest(spark, Tables(spark, folder).log_lines, paths)
+    stored = spark.read.parquet(paths.readings)
     return stored.select("site", "file_path", "received_at", "line_no", "ts", "species",
                          "CO2_dry", "CH4_dry", "CO", "H2O", "MPVPosition")
 

@@ -144,3 +144,91 @@ SELECT l.site, l.n_lines, l.n_rejected, l.n_readings, u.site IS NOT NULL AS usab
   CASE WHEN u.site IS NOT NULL THEN coalesce(n_co, 0) END AS n_co
 FROM line_counts l LEFT JOIN usable u USING (site) LEFT JOIN kept_counts USING (site)
   LEFT JOIN minute_counts USING (site)"""
+
+_PRODUCT_COLUMNS = ("CO2_Avg", "CO2_SD", "CH4_Avg", "CH4_SD", "CO_Avg", "CO_SD", "Height", "MPVPosition")
+
+# The published L0 product: grid rows, disabled columns null, four places.
+_BUILT = _GRID + """,
+enabled AS (
+  SELECT site, """ + ", ".join(f"bool_or(variable = '{c}') AS on_{c}" for c in _PRODUCT_COLUMNS) + """
+  FROM (SELECT DISTINCT site, variable FROM site_variables WHERE stage = 'l0') GROUP BY site
+),
+built AS (
+  SELECT g.site, g.ts, """ + ", ".join(
+    f"CASE WHEN coalesce(e.on_{c}, false) THEN round_even(gated.{c} * 10000, 0) / 10000 END AS {c}"
+    for c in _PRODUCT_COLUMNS
+) + """
+  FROM grid g LEFT JOIN gated ON g.site = gated.site AND g.ts = gated.ts LEFT JOIN enabled e ON g.site = e.site
+)"""
+
+BUILD_L0 = "WITH" + _BUILT + "\nSELECT * FROM built"
+
+ADVANCE_MARK = "WITH" + _BUILT + """
+SELECT site, strftime(ts, '%Y-%m') AS month, 'L0' AS level, max(ts) AS mark
+FROM built GROUP BY site, strftime(ts, '%Y-%m')"""
+
+WRITE_MONTHLY = """
+SELECT site, strftime(ts, '%Y-%m') AS month, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts
+FROM l0_minutes GROUP BY site, strftime(ts, '%Y-%m')"""
+
+_MARKS = """
+l0_mark AS (SELECT site, max(mark) AS mark FROM progress WHERE level = 'L0' GROUP BY site HAVING max(mark) IS NOT NULL),
+stored_months AS (SELECT DISTINCT site, strftime(ts, '%Y-%m') AS month FROM l0_minutes)"""
+
+STORED_MONTH_FLAGS = "WITH" + _BUILT + "," + _MARKS + """
+SELECT b.site, strftime(b.ts, '%Y-%m') AS month, bool_or(s.site IS NOT NULL) AS stored, max(m.mark) AS mark,
+  count(*) FILTER (WHERE b.Height IS NOT NULL AND m.mark IS NOT NULL AND b.ts < m.mark) AS n_before_mark
+FROM built b LEFT JOIN l0_mark m ON b.site = m.site
+  LEFT JOIN stored_months s ON b.site = s.site AND strftime(b.ts, '%Y-%m') = s.month
+GROUP BY b.site, strftime(b.ts, '%Y-%m')"""
+
+LATE_READINGS = "WITH" + _LOCAL + "," + _MARKS + """
+SELECT k.site, strftime(k.ts_local, '%Y-%m') AS month, count(*) AS n_late, min(k.ts_local) AS first_ts,
+  max(k.ts_local) AS last_ts, max(k.received_at) AS last_received
+FROM kept k JOIN l0_mark m ON k.site = m.site
+  JOIN stored_months s ON k.site = s.site AND strftime(k.ts_local, '%Y-%m') = s.month
+WHERE k.ts_local < m.mark
+GROUP BY k.site, strftime(k.ts_local, '%Y-%m')"""
+
+APPEND_PRODUCT = "WITH" + _BUILT + "," + _MARKS + """,
+both_months AS (
+  SELECT DISTINCT b.site, strftime(b.ts, '%Y-%m') AS month FROM built b
+  JOIN stored_months s ON b.site = s.site AND strftime(b.ts, '%Y-%m') = s.month
+)
+SELECT p.site, p.ts, """ + ", ".join(f"p.{c}" for c in _PRODUCT_COLUMNS) + """, 'stored' AS origin
+FROM l0_minutes p JOIN both_months o ON p.site = o.site AND strftime(p.ts, '%Y-%m') = o.month
+UNION ALL
+SELECT b.site, b.ts, """ + ", ".join(f"b.{c}" for c in _PRODUCT_COLUMNS) + """, 'new' AS origin
+FROM built b JOIN both_months o ON b.site = o.site AND strftime(b.ts, '%Y-%m') = o.month
+  LEFT JOIN l0_mark m ON b.site = m.site
+WHERE m.mark IS NULL OR b.ts >= m.mark"""
+
+INCREMENTAL_PUBLISH = "WITH" + _BUILT + "," + _MARKS + """,
+oldest AS (SELECT site, min(ts_local) AS oldest FROM kept GROUP BY site),
+limits AS (
+  SELECT coalesce(m.site, o.site) AS site, coalesce(m.mark, o.oldest) AS from_ts
+  FROM l0_mark m FULL JOIN oldest o ON m.site = o.site
+),
+touched AS (SELECT DISTINCT site, strftime(ts, '%Y-%m') AS month FROM built),
+fresh AS (
+  SELECT b.* FROM built b LEFT JOIN stored_months s ON b.site = s.site AND strftime(b.ts, '%Y-%m') = s.month
+  WHERE s.site IS NULL
+),
+appended AS (
+  SELECT b.* FROM built b JOIN stored_months s ON b.site = s.site AND strftime(b.ts, '%Y-%m') = s.month
+  LEFT JOIN limits l ON b.site = l.site
+  WHERE l.from_ts IS NULL OR b.ts >= l.from_ts
+),
+old AS (
+  SELECT p.site, p.ts, """ + ", ".join(
+    f"CASE WHEN p.{c} = -9999 THEN NULL ELSE p.{c} END AS {c}" for c in _PRODUCT_COLUMNS
+) + """
+  FROM l0_minutes p JOIN touched t ON p.site = t.site AND strftime(p.ts, '%Y-%m') = t.month
+),
+merged AS (
+  SELECT site, ts, """ + ", ".join(
+    f"round_even({exact_mean(c)} * 10000, 0) / 10000 AS {c}" for c in _PRODUCT_COLUMNS
+) + """
+  FROM (SELECT * FROM old UNION ALL SELECT * FROM appended) GROUP BY site, ts
+)
+SELECT * FROM fresh UNION ALL SELECT * FROM merged"""

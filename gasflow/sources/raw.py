@@ -79,16 +79,20 @@ def not_blank(text: Column) -> Column:
 
 
 def decoded_lines(log_lines: DataFrame, include: str | Sequence[str] | None = None,
-                  exclude: str | None = None) -> DataFrame:
-    """Distinct landed lines, decoded from Latin-1 and split into fields.
+                  exclude: str | None = None, dedup: bool = True) -> DataFrame:
+    """Landed lines, decoded from Latin-1 and split into fields; with
+    ``dedup`` exact copies of a line are dropped first (a shuffle of the raw
+    lines), otherwise they pass through for a later exchange to drop.
 
     Columns: site, file_path, received_at, line_no, text, fields.
     """
     lines = log_lines.select("site", "file_path", "received_at", "line_no", "line")
     if include or exclude:
         lines = lines.where(path_filter(F.col("file_path"), include, exclude))
+    if dedup:
+        lines = lines.distinct()
     return (
-        lines.distinct()
+        lines
         .withColumn("text", F.decode("line", "ISO-8859-1"))
         .withColumn("fields", split_fields(F.col("text")))
         .drop("line")
@@ -109,13 +113,14 @@ def file_layouts(lines: DataFrame, names: Sequence[str] = RAW_TEXT_FIELDS,
     positions = [
         F.array_position("fields", F.lit(name)).cast("int").alias(f"_pos_{name}") for name in names
     ]
+    # Copies of a header line give the same layout row; distinct keeps one.
     return header.select(
         *FILE_KEY,
         F.size("fields").alias("n_header"),
         F.array_join("fields", " ").alias("header"),
         F.col("fields").alias("header_names"),
         *positions,
-    )
+    ).distinct()
 
 
 def data_lines(lines: DataFrame, skip: Iterable[int] = ()) -> DataFrame:
@@ -174,9 +179,10 @@ def classify(bound: DataFrame) -> DataFrame:
 
 
 def parsed_lines(log_lines: DataFrame, include: str | Sequence[str] | None = None,
-                 exclude: str | None = None) -> DataFrame:
-    """Every non-blank data line of the landed lines, parsed and judged."""
-    return classify(bind_layouts(decoded_lines(log_lines, include, exclude)))
+                 exclude: str | None = None, dedup: bool = True) -> DataFrame:
+    """Every non-blank data line of the landed lines, parsed and judged
+    (copies of a line kept unless ``dedup``)."""
+    return classify(bind_layouts(decoded_lines(log_lines, include, exclude, dedup)))
 
 
 def file_rows_to_lines(files: DataFrame) -> DataFrame:

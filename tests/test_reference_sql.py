@@ -18,7 +18,8 @@ REFERENCE = {
               "quarantine_summary"],
     l0_sql: ["attach_site", "mask_by_species", "to_site_time", "dedup_readings", "minute_stats", "minute_gate",
              "publish_columns", "round_fixed", "site_minute_stats", "time_bounds", "minute_grid", "fill_grid",
-             "unknown_site_lines", "duplicate_readings_report", "l0_audit"],
+             "unknown_site_lines", "duplicate_readings_report", "l0_audit", "build_l0", "advance_mark",
+             "write_monthly", "stored_month_flags", "late_readings", "append_product", "incremental_publish"],
     product_sql: ["merge_overlap", "missing_report", "order_by_time", "monthly_means", "network_daily_coverage",
                   "daily_means", "earliest_month", "product_name", "read_mark", "since_mark", "pending_months",
                   "site_config_validation"],

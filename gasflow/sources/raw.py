@@ -91,6 +91,8 @@ def decoded_lines(log_lines: DataFrame, include: str | Sequence[str] | None = No
         lines = lines.where(path_filter(F.col("file_path"), include, exclude))
     if dedup:
         lines = lines.distinct()
+    else:
+        lines = spread(lines)
     return (
         lines
         .withColumn("text", F.decode("line", "ISO-8859-1"))
@@ -99,6 +101,17 @@ def decoded_lines(log_lines: DataFrame, include: str | Sequence[str] | None = No
     )
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over all cores when the input has fewer splits than
+    cores (a few large files); with many splits, as on a cluster, the lines
+    stay where the scan read them and no shuffle is added."""
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, *LINE_KEY)
+
+
 def header_line_no(skip: Iterable[int] = ()) -> int:
     """Line number of the header: the first line not skipped."""
     skipped = set(skip)

@@ -151,9 +151,11 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def rejects_stream(spark: SparkSession, landing: str, output: str, checkpoint: str) -> StreamingQuery:
-    """Quarantine every rejected line of arriving files, exactly once."""
-    rejects = rejects_from(parsed_files(landed_files(spark, landing)))
+def rejects_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                   files_per_batch: int = 256) -> StreamingQuery:
+    """Quarantine every rejected line of arriving files, exactly once (the
+    file sink's commit log makes a replayed batch write nothing twice)."""
+    rejects = rejects_from(parsed_files(landed_files(spark, landing, files_per_batch)))
     return (
         rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start(output)
@@ -238,9 +240,12 @@ def store_exists(spark: SparkSession, path: str) -> bool:
 
 
 def publish_query(spark: SparkSession, landing: str, sites: DataFrame, site_variables: DataFrame,
-                  paths: l0_plan.L0Paths, checkpoint: str) -> StreamingQuery:
-    """Continuously publish landed files into the monthly product."""
-    files = landed_files(spark, landing)
+                  paths: l0_plan.L0Paths, checkpoint: str, files_per_batch: int = 256) -> StreamingQuery:
+    """Continuously publish landed files into the monthly product. Every
+    batch recomputes the months it touches from all readings so far, so the
+    result does not depend on how files are grouped into batches, and a
+    batch may take many files."""
+    files = landed_files(spark, landing, files_per_batch)
 
     def write(batch: DataFrame, epoch: int) -> None:
         publish_batch(batch, epoch, sites, site_variables, paths)

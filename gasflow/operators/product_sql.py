@@ -140,3 +140,83 @@ SELECT c.site, coalesce(n_rows, 0)::BIGINT AS n_rows, coalesce(n_distinct, 0)::B
   coalesce(n_distinct = 1 AND has_offset, false) AS usable,
   coalesce(n_l0, 0)::BIGINT AS n_l0_variables, coalesce(n_raw, 0)::BIGINT AS n_raw_variables
 FROM codes c LEFT JOIN counts USING (site) LEFT JOIN distinct_rows USING (site) LEFT JOIN vars USING (site)"""
+
+_USABLE = """
+usable AS (
+  SELECT site, any_value(utc_offset) AS utc_offset, any_value(name) AS name, any_value(state) AS state,
+    any_value(latitude) AS latitude, any_value(longitude) AS longitude, any_value(masl) AS masl
+  FROM (SELECT DISTINCT * FROM sites) GROUP BY site
+  HAVING count(*) = 1 AND any_value(utc_offset) IS NOT NULL
+)"""
+
+SITE_BANNER = "WITH" + _USABLE + """,
+months AS (SELECT DISTINCT site, strftime(ts, '%Y-%m') AS month FROM l0_minutes),
+lines AS (
+  SELECT m.site, m.month, [
+    'Example Observatory Network',
+    u.name || ' (' || m.site || '), ' || u.state,
+    'Lat ' || u.latitude || ' N, Lon ' || u.longitude || ' W, Alt ' || u.masl || ' masl',
+    'Time UTC' || CASE WHEN u.utc_offset >= 0 THEN '+' ELSE '' END
+      || regexp_replace(CAST(u.utc_offset AS VARCHAR), '\\.0$', '') || 'h',
+    'Greenhouse Gas data',
+    ' '
+  ] AS texts
+  FROM months m JOIN usable u ON m.site = u.site
+)
+SELECT site, month, CAST(i AS INTEGER) AS line_no, texts[i] AS text
+FROM lines, LATERAL (SELECT unnest(range(1, 7)) AS i)"""
+
+SELECT_SITE_VARIABLES = """
+WITH headers AS (
+  SELECT DISTINCT site, unnest(regexp_extract_all(replace(replace(CAST(line AS VARCHAR), '\\x09', ' '), '\\x0D', ' '),
+    '[^ ]+')) AS variable
+  FROM log_lines WHERE line_no = 1
+),
+present AS (
+  SELECT v.* FROM site_variables v WHERE v.stage = 'raw' AND EXISTS (
+    SELECT 1 FROM headers h WHERE h.site = v.site AND h.variable = v.variable)
+  UNION ALL
+  SELECT v.* FROM site_variables v WHERE v.stage IN ('l0', 'l1') AND v.variable IN (
+    'CO2_Avg', 'CO2_SD', 'CH4_Avg', 'CH4_SD', 'CO_Avg', 'CO_SD', 'Height', 'MPVPosition')
+)
+SELECT site, stage, variable, CAST(row_number() OVER (PARTITION BY site, stage ORDER BY position, variable) AS INTEGER)
+  AS rank, unit
+FROM present"""
+
+_COLUMNS = ("CO2_Avg", "CO2_SD", "CH4_Avg", "CH4_SD", "CO_Avg", "CO_SD", "Height", "MPVPosition")
+
+READ_PRODUCT = "WITH" + _USABLE + """,
+enabled AS (
+  SELECT site, """ + ", ".join(f"bool_or(variable = '{c}') AS on_{c}" for c in _COLUMNS) + """
+  FROM site_variables WHERE stage = 'l0' GROUP BY site
+)
+SELECT p.site, p.ts, """ + ", ".join(
+    f"CASE WHEN coalesce(e.on_{c}, false) AND p.{c} <> -9999 THEN round_even(p.{c} * 10000, 0) / 10000 END AS {c}"
+    for c in _COLUMNS
+) + """
+FROM l0_minutes p JOIN usable u ON p.site = u.site LEFT JOIN enabled e ON p.site = e.site"""
+
+PRODUCT_CATALOG = "WITH" + _USABLE + """
+SELECT DISTINCT p.site, strftime(p.ts, '%Y-%m') AS month,
+  strftime(p.ts, '%Y-%m') || '-' || upper(p.site) || '_L0_gei.dat' AS file_name
+FROM l0_minutes p JOIN usable u ON p.site = u.site"""
+
+ASOF_FILL = "WITH" + _MERGED + """,
+marked AS (
+  SELECT *, (""" + " OR ".join(f"{c} IS NOT NULL" for c in _COLUMNS) + """) AS full_row FROM merged
+),
+candidates AS (
+  SELECT e.site, e.ts, s.ts AS src, abs(epoch(s.ts) - epoch(e.ts)) AS dist
+  FROM marked e JOIN marked s ON e.site = s.site AND s.full_row
+    AND s.ts BETWEEN e.ts - INTERVAL 2 MINUTE AND e.ts + INTERVAL 2 MINUTE
+  WHERE NOT e.full_row
+),
+best AS (
+  SELECT site, ts, src FROM (
+    SELECT *, row_number() OVER (PARTITION BY site, ts ORDER BY dist, src DESC) AS rn FROM candidates
+  ) WHERE rn = 1
+)
+SELECT m.site, m.ts, """ + ", ".join(f"CASE WHEN m.full_row THEN m.{c} ELSE s.{c} END AS {c}" for c in _COLUMNS) + """,
+  CASE WHEN m.full_row THEN m.ts ELSE b.src END AS source_ts
+FROM marked m LEFT JOIN best b ON m.site = b.site AND m.ts = b.ts
+  LEFT JOIN marked s ON b.site = s.site AND b.src = s.ts"""

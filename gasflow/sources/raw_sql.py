@@ -108,3 +108,46 @@ rejected AS (
 SELECT site, CAST(received_at AS DATE) AS arrival_day, reason, count(*) AS n_lines,
   count(DISTINCT (file_path, received_at)) AS n_files
 FROM rejected GROUP BY site, CAST(received_at AS DATE), reason"""
+
+HEADER_VARIANTS = """
+WITH h AS (
+  SELECT DISTINCT site, file_path, received_at,
+    array_to_string(regexp_extract_all(replace(replace(CAST(line AS VARCHAR), '\\x09', ' '), '\\x0D', ' '), '[^ ]+'), ' ')
+      AS header
+  FROM log_lines WHERE line_no = 1
+)
+SELECT site, header, count(*) AS n_files, min(received_at) AS first_received, max(received_at) AS last_received
+FROM h GROUP BY site, header"""
+
+FILE_INVENTORY = "WITH" + PARSED_CTE + """,
+per_file AS (
+  SELECT file_path, received_at, any_value(site) AS site, count(*) AS n_lines,
+    count(*) FILTER (WHERE len(f) = 0) AS n_blank
+  FROM tok GROUP BY file_path, received_at
+),
+outcome AS (
+  SELECT file_path, received_at,
+    count(*) FILTER (WHERE n_fields <= n_header AND ts IS NOT NULL) AS n_readings,
+    count(*) FILTER (WHERE NOT (n_fields <= n_header AND ts IS NOT NULL)) AS n_rejected,
+    min(ts) FILTER (WHERE n_fields <= n_header AND ts IS NOT NULL) AS first_ts,
+    max(ts) FILTER (WHERE n_fields <= n_header AND ts IS NOT NULL) AS last_ts
+  FROM parsed GROUP BY file_path, received_at
+)
+SELECT p.site, p.file_path, p.received_at, p.n_lines, p.n_blank, coalesce(o.n_readings, 0) AS n_readings,
+  coalesce(o.n_rejected, 0) AS n_rejected, o.first_ts, o.last_ts, array_to_string(h.h, ' ') AS header
+FROM per_file p LEFT JOIN outcome o USING (file_path, received_at) LEFT JOIN hdr h USING (file_path, received_at)"""
+
+# Header-named tokens of every kept data line (junk text would show as
+# escapes here, so only the numeric reading of tokens is compared).
+_TOKENS = PARSED_CTE.split(",\nfld AS")[0] + """,
+named AS (
+  SELECT file_path, received_at, line_no, f, h, unnest(range(1, len(h) + 1)) AS pos FROM dat WHERE len(f) <= len(h)
+),
+tokens AS (
+  SELECT file_path, received_at, line_no, h[pos] AS field, f[pos] AS token
+  FROM named WHERE list_position(h, h[pos]) = pos
+)"""
+
+NULL_SENTINELS = "WITH" + _TOKENS + """
+SELECT file_path, received_at, line_no, field, """ + _number("token") + """ AS value
+FROM tokens WHERE field NOT IN ('DATE', 'TIME')"""

@@ -15,14 +15,15 @@ from tests.compare import mismatches
 
 REFERENCE = {
     raw_sql: ["load_raw_readings", "reject_malformed", "parse_timestamp", "select_raw_files", "arrival_lag_profile",
-              "quarantine_summary"],
+              "quarantine_summary", "header_variants", "file_inventory", "null_sentinels"],
     l0_sql: ["attach_site", "mask_by_species", "to_site_time", "dedup_readings", "minute_stats", "minute_gate",
              "publish_columns", "round_fixed", "site_minute_stats", "time_bounds", "minute_grid", "fill_grid",
              "unknown_site_lines", "duplicate_readings_report", "l0_audit", "build_l0", "advance_mark",
              "write_monthly", "stored_month_flags", "late_readings", "append_product", "incremental_publish"],
     product_sql: ["merge_overlap", "missing_report", "order_by_time", "monthly_means", "network_daily_coverage",
                   "daily_means", "earliest_month", "product_name", "read_mark", "since_mark", "pending_months",
-                  "site_config_validation"],
+                  "site_config_validation", "site_banner", "select_site_variables", "read_product",
+                  "product_catalog", "asof_fill"],
     resample_sql: ["precision_profile", "resample_mean", "coverage_gate", "round_to_precision", "hourly_means",
                    "build_l1", "l1_missing_report"],
 }

@@ -134,3 +134,7 @@ SELECT site, resolution, CAST(ts AS DATE) AS day, """ + ", ".join(
     f"(1440 / CAST(regexp_extract(resolution, '^([0-9]+)min$', 1) AS INTEGER) - count({c}))::BIGINT AS {c}"
     for c in _COUNTED
 ) + " FROM l1 GROUP BY site, resolution, CAST(ts AS DATE)"
+
+L1_CATCH_UP = "WITH" + _pending_input() + """
+SELECT site, strftime(ts, '%Y-%m') AS month, 'L1' AS level, max(ts) AS mark
+FROM input GROUP BY site, strftime(ts, '%Y-%m')"""

@@ -25,7 +25,7 @@ REFERENCE = {
                   "site_config_validation", "site_banner", "select_site_variables", "read_product",
                   "product_catalog", "asof_fill"],
     resample_sql: ["precision_profile", "resample_mean", "coverage_gate", "round_to_precision", "hourly_means",
-                   "build_l1", "l1_missing_report"],
+                   "build_l1", "l1_missing_report", "l1_catch_up"],
 }
 CASES = [(module, name) for module, names in REFERENCE.items() for name in names]
 

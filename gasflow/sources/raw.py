@@ -240,9 +240,11 @@ def rejects_from(parsed: DataFrame) -> DataFrame:
 
 
 def load_raw_readings(log_lines: DataFrame, include: str | Sequence[str] | None = None,
-                      exclude: str | None = None) -> DataFrame:
-    """Typed readings of every accepted raw line."""
-    return readings_from(parsed_lines(log_lines, include, exclude))
+                      exclude: str | None = None, dedup: bool = True) -> DataFrame:
+    """Typed readings of every accepted raw line. Without ``dedup`` landed
+    copies of a line may repeat, for consumers that drop them anyway (the
+    per-instant dedup), sparing a shuffle of the raw lines."""
+    return readings_from(parsed_lines(log_lines, include, exclude, dedup))
 
 
 def rejects_quarantine(log_lines: DataFrame) -> DataFrame:

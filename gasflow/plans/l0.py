@@ -24,8 +24,8 @@ from gasflow.operators.marks import current_marks, month_marks
 from gasflow.operators.minutes import minute_gate, minute_stats
 from gasflow.operators.product import merge_overlap, missing_report
 from gasflow.operators.readings import dedup_readings, local_readings
-from gasflow.operators.sites import broadcast_if_small, enabled_product_columns, quarantined_readings
-from gasflow.session import cut_lineage
+from gasflow.operators.sites import enabled_product_columns, quarantined_readings
+from gasflow.session import broadcast_if_small, cut_lineage
 from gasflow.sources import store
 from gasflow.sources.raw import parsed_lines, readings_from, rejects_from
 
@@ -172,7 +172,9 @@ def merge_batch(new_product: DataFrame, stored: DataFrame, marks: DataFrame, old
     limits = marks.join(oldest, "site", "full").select(
         "site", F.coalesce(F.col("mark"), F.col("oldest")).alias("_from")
     )
-    new = new.join(stored_months, ["site", "month"], "left").join(broadcast_if_small(limits), "site", "left")
+    # One row per site; AQE broadcasts it at run time after measuring it,
+    # without a separate job that would recompute the batch's readings.
+    new = new.join(stored_months, ["site", "month"], "left").join(limits, "site", "left")
     fresh = new.where(F.col("_stored").isNull()).select("site", "ts", *PRODUCT_COLUMNS)
     late_ok = F.col("_from").isNull() | (F.col("ts") >= F.col("_from"))
     appended = new.where(F.col("_stored") & late_ok).select("site", "ts", *PRODUCT_COLUMNS)

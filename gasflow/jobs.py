@@ -25,15 +25,11 @@ SELECT_INCLUDE = ("201908", "201909")
 SELECT_EXCLUDE = "sync"
 
 
-def _frames(spark: SparkSession, folder: str, with_variables: bool = False,
-            distinct_lines: bool = False) -> l0_plan.L0Frames:
-    """The L0 chain over a folder's raw lines. Landed copies of a line are
-    only dropped up front when a job counts readings; otherwise the
-    per-instant dedup drops them inside its own exchange."""
+def _frames(spark: SparkSession, folder: str, with_variables: bool = False) -> l0_plan.L0Frames:
+    """The L0 chain over a folder's raw lines (landed copies dropped first)."""
     t = Tables(spark, folder)
     return l0_plan.L0Frames(
-        raw.load_raw_readings(t.log_lines, dedup=distinct_lines), t.sites,
-        t.site_variables if with_variables else None,
+        raw.load_raw_readings(t.log_lines), t.sites, t.site_variables if with_variables else None
     )
 
 
@@ -172,7 +168,7 @@ def dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_readings_report(spark: SparkSession, folder: str) -> DataFrame:
-    return readings.duplicate_readings_report(_frames(spark, folder, distinct_lines=True).local)
+    return readings.duplicate_readings_report(_frames(spark, folder).local)
 
 
 def time_bounds(spark: SparkSession, folder: str) -> DataFrame:

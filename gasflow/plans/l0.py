@@ -117,23 +117,21 @@ def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, mode: str
     accepted readings by site and UTC date and rejected lines in quarantine,
     and return the accepted readings.
 
-    The raw lines are never shuffled just to drop landed copies: the
-    readings write drops them inside its own (site, day) exchange, and the
-    returned readings, which may still hold copies, feed the per-instant
-    dedup, whose exchange drops them again (copies are identical, so which
-    one is kept does not matter).
+    Landed copies of a line are dropped first, by a hash aggregate over the
+    whole raw row: it combines copies map-side and spreads what is left by
+    line, so even a file landed many times (a copy group holding a large
+    share of all rows) never reaches one task, and the (site, day) and
+    (site, minute) exchanges after it only see distinct lines.
     """
-    parsed = parsed_lines(log_lines, dedup=False).withColumn(
-        "text", F.when(F.col("reason").isNotNull(), F.col("text"))
-    )
+    parsed = parsed_lines(log_lines).withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
     parsed = cut_lineage(parsed)
     readings = readings_from(parsed)
     (
-        readings.withColumn("day", day_of(F.col("ts"))).repartition("site", "day").distinct()
+        readings.withColumn("day", day_of(F.col("ts"))).repartition("site", "day")
         .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("site", "day")
         .parquet(paths.readings)
     )
-    rejects_from(parsed).distinct().write.mode(mode).parquet(paths.quarantine)
+    rejects_from(parsed).write.mode(mode).parquet(paths.quarantine)
     return readings
 
 
@@ -152,7 +150,7 @@ def build_l0(spark: SparkSession, log_lines: DataFrame, sites: DataFrame, site_v
     """Fresh L0 build over all landed lines, writing below ``root``."""
     paths = L0Paths(root)
     readings = ingest(spark, log_lines, paths)
-    quarantined_readings(readings, sites).distinct().write.mode("overwrite").parquet(paths.quarantine_sites)
+    quarantined_readings(readings, sites).write.mode("overwrite").parquet(paths.quarantine_sites)
     frames = L0Frames(readings, sites, site_variables)
     return publish(frames, paths)
 
@@ -191,7 +189,7 @@ def incremental_publish(spark: SparkSession, log_lines: DataFrame, sites: DataFr
     touches, overwrite only those partitions, refresh their reports, then
     append their marks. Returns the touched months' rows."""
     batch = ingest(spark, log_lines, paths, mode="append")
-    quarantined_readings(batch, sites).distinct().write.mode("append").parquet(paths.quarantine_sites)
+    quarantined_readings(batch, sites).write.mode("append").parquet(paths.quarantine_sites)
     frames = L0Frames(batch, sites, site_variables)
     marks = current_marks(store.read_progress(spark, paths.progress), "L0")
     oldest = reading_bounds(frames.kept).select("site", "oldest")

@@ -81,8 +81,11 @@ def not_blank(text: Column) -> Column:
 def decoded_lines(log_lines: DataFrame, include: str | Sequence[str] | None = None,
                   exclude: str | None = None, dedup: bool = True) -> DataFrame:
     """Landed lines, decoded from Latin-1 and split into fields; with
-    ``dedup`` exact copies of a line are dropped first (a shuffle of the raw
-    lines), otherwise they pass through for a later exchange to drop.
+    ``dedup`` (the default) exact copies of a line are dropped first by a
+    hash aggregate over the whole row, which combines copies map-side and
+    spreads the rest by line, so a hot group of copies never meets in one
+    task. Without it, copies pass through and few input splits are spread
+    over the cores.
 
     Columns: site, file_path, received_at, line_no, text, fields.
     """

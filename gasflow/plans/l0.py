@@ -208,15 +208,16 @@ def replay_incremental(spark: SparkSession, log_lines: DataFrame, sites: DataFra
                        paths: L0Paths, max_batches: int | None = None) -> DataFrame:
     """Publish the landed lines batch by batch, one batch per UTC date of
     arrival in ascending order, each run seeing the store and marks the
-    previous one left. Finished batches are recorded under the store, so a
-    rerun after a stop resumes at the first unfinished batch. Returns the
-    final store rows of every month touched by a batch."""
+    previous one left. After each batch one write records it as finished
+    together with the months it touched, so a rerun after a stop resumes at
+    the first unfinished batch. Returns the final store rows of every month
+    touched by a batch."""
     done_path = f"{paths.root}/batches_done"
     arrivals = log_lines.select(F.to_date("received_at").alias("batch")).distinct()
     batches = sorted(r["batch"] for r in arrivals.collect())
     done = set()
     if _exists(spark, done_path):
-        done = {r["batch"] for r in spark.read.parquet(done_path).collect()}
+        done = {r["batch"] for r in spark.read.parquet(done_path).select("batch").distinct().collect()}
     ran = 0
     for batch in batches:
         if batch in done:
@@ -225,13 +226,17 @@ def replay_incremental(spark: SparkSession, log_lines: DataFrame, sites: DataFra
             break
         lines = log_lines.where(F.to_date("received_at") == F.lit(batch))
         touched = incremental_publish(spark, lines, sites, site_variables, paths)
+        months = touched.select("site", F.date_format(F.to_date("ts"), "yyyy-MM").alias("month")).distinct()
+        # One row without a month marks a batch that touched nothing.
+        marker = spark.createDataFrame([(None, None)], "site string, month string")
         (
-            touched.select("site", F.date_format(F.to_date("ts"), "yyyy-MM").alias("month")).distinct()
-            .write.mode("append").parquet(f"{paths.root}/touched_months")
+            months.unionByName(marker).withColumn("batch", F.lit(batch).cast("date"))
+            .write.mode("append").parquet(done_path)
         )
-        spark.createDataFrame([(batch,)], "batch date").write.mode("append").parquet(done_path)
         ran += 1
-    months = spark.read.parquet(f"{paths.root}/touched_months").distinct()
+    if not _exists(spark, done_path):
+        return spark.createDataFrame([], store.PRODUCT_SCHEMA).select("site", "ts", *PRODUCT_COLUMNS)
+    months = spark.read.parquet(done_path).where(F.col("site").isNotNull()).select("site", "month").distinct()
     final = store.read_product_store(spark, paths.product)
     return final.join(months, ["site", "month"], "left_semi").select("site", "ts", *PRODUCT_COLUMNS)
 

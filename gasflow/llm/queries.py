@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasflow.llm import language, packing, quality, secrets
+from gasflow.llm import decontaminate, language, near_duplicates, packing, quality, secrets
 from gasflow.tables import read_table
 
 
@@ -38,3 +38,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     sequences, with a checksum of its token ids."""
     pieces = packing.tokenize(read_table(spark, folder, "documents"))
     return packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the covered share."""
+    return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and the one kept of each."""
+    return near_duplicates.group(read_table(spark, folder, "documents"))

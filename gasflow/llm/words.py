@@ -113,7 +113,7 @@ def shingle_hashes(words: np.ndarray, begins: np.ndarray, size: int = SHINGLE_WO
     end = np.repeat(begins[1:], counts)
     at = np.arange(n)
     total = words.copy()
-    for k in range(1, size):
+    for k in range(1, min(size, n)):
         inside = at[: n - k] + k < end[: n - k]
         total[: n - k] += np.where(inside, words[k:] * np.uint64(pow(_PRIME, k, 2**64)), np.uint64(0))
     whole = (at + size <= end) | (at == np.repeat(begins[:-1], counts))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasflow.llm import decontaminate, language, near_duplicates, packing, quality, secrets
+from gasflow.llm import decontaminate, html_text, language, near_duplicates, packing, quality, secrets
 from gasflow.tables import read_table
 
 
@@ -48,3 +48,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and the one kept of each."""
     return near_duplicates.group(read_table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.extract(read_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

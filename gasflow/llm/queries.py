@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasflow.llm import decontaminate, html_text, language, near_duplicates, packing, quality, secrets
+from gasflow.llm import decontaminate, html_text, language, near_duplicates, packing, quality, repeats, secrets
 from gasflow.tables import read_table
 
 
@@ -54,3 +54,10 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_text.extract(read_table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is removed from every document because an earlier one has it, and
+    a digest of what stays."""
+    rest = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))

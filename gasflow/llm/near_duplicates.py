@@ -54,14 +54,25 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, _, _, sets in _sets(batches):
-        yield pa.RecordBatch.from_pydict({"id": batch["doc_id"], "shingles": [s.tobytes() for s in sets]})
+        yield pa.RecordBatch.from_pydict({"id": batch["doc_id"], "shingles": list(map(_pack, sets))})
+
+
+def _pack(shingles: np.ndarray) -> bytes:
+    """The upper six bytes of each hash: enough to tell one document's shingles apart."""
+    return np.unique(shingles >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64).ravel()
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         similar = []
         for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            x, y = _unpack(x), _unpack(y)
             common = len(np.intersect1d(x, y, assume_unique=True))
             similar.append(100 * common >= MIN_SIMILARITY * (len(x) + len(y) - common))
         yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
@@ -111,13 +122,15 @@ def group(documents: DataFrame) -> DataFrame:
     distinct = cut_lineage(distinct.withColumn("n", F.col("n_shingles")))
     shared = cut_lineage(buckets(distinct))
     labels = cut_lineage(shared.select("id", F.col("id").alias("label")).distinct())
-    compared = texts.withColumnRenamed("doc_id", "id").join(labels, "id", "left_semi").withColumnRenamed("id", "doc_id")
-    sets = cut_lineage(compared.mapInArrow(_shingle_sets, "id long, shingles binary").dropDuplicates(["id"]))
+    texts_compared = texts.withColumnRenamed("doc_id", "id").join(labels, "id", "left_semi").withColumnRenamed("id", "doc_id")
+    sets = cut_lineage(texts_compared.mapInArrow(_shingle_sets, "id long, shingles binary").dropDuplicates(["id"]))
     left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
 
-    turn = 0
+    turn, compared = 0, None
     while True:  # until new pivots bring no new link
         pairs = candidates(shared.join(labels, "id"), turn)
+        pairs = cut_lineage(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+        compared = pairs if compared is None else compared.union(pairs)
         links = cut_lineage(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long"))
         if links.isEmpty():
             break

@@ -13,19 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasflow.llm.suffix_array import common_prefixes, suffix_array
 from gasflow.llm.words import chunks, run_hashes, text_bytes
-from gasflow.session import cut_lineage
 
 LENGTH = 50  # bytes of the shortest repeat
-SEED = 16  # bytes of a fingerprinted string
+SEED = 24  # bytes of a fingerprinted string
 SHARD_BYTES = 1_500_000
 GAP = 0xFF  # a byte that UTF-8 never uses
 
-STRETCHES = "shard long, doc_id long, start int, stop int"
+STRETCHES = "shard long, doc_id long, start int"
 
 
 def stretches(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,30 +54,29 @@ def stretches(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text"):
-        shard, doc, start, stop = stretches(*text_bytes(batch["text"]))
+        shard, doc, start, _ = stretches(*text_bytes(batch["text"]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(shard), batch["doc_id"].take(pa.array(doc)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))],
-            ["shard", "doc_id", "start", "stop"],
+            [pa.array(shard), batch["doc_id"].take(pa.array(doc)), pa.array(start.astype(np.int32))], ["shard", "doc_id", "start"]
         )
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each stretch, from documents with their list of stretches."""
+    """The text of each stretch, from documents with a list of their starts."""
     for batch in chunks(batches, "text"):
         data, begins = text_bytes(batch["text"])
-        lists = batch["stretches"]
-        flat = lists.flatten()
-        doc = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-        start, stop = (begins[doc] + flat.field(name).to_numpy() for name in ("start", "stop"))
-        length = stop - start
+        lists = batch["starts"]
+        listed = np.repeat(begins[:-1], np.diff(lists.offsets.to_numpy())) + lists.flatten().to_numpy()
+        shard, doc, start, stop = stretches(data, begins)
+        wanted = np.isin(start + begins[doc], listed)
+        shard, doc, start, length = shard[wanted], doc[wanted], start[wanted].astype(np.int32), (stop - start)[wanted]
         ends = np.cumsum(length)
-        text = data[np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+        text = data[np.repeat(begins[doc] + start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
         offsets = pa.py_buffer(np.append(0, ends).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
             [
-                flat.field("shard"),
+                pa.array(shard),
                 batch["doc_id"].take(pa.array(doc)),
-                flat.field("start"),
+                pa.array(start),
                 pa.BinaryArray.from_buffers(pa.binary(), len(doc), [None, offsets, pa.py_buffer(text)]),
             ],
             ["shard", "doc_id", "start", "text"],
@@ -174,14 +172,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Repeats inside one document stay, as do those between rows of one doc_id. A
     null text counts as empty. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = texts.mapInArrow(_stretches, STRETCHES)
-    several = found.groupBy("shard").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    lists = found.join(several.select("shard"), "shard", "left_semi").groupBy("doc_id")
-    wanted = cut_lineage(lists.agg(F.collect_list(F.struct("shard", "start", "stop")).alias("stretches")))
-    cut = texts.join(wanted, "doc_id").mapInArrow(_cut_out, "shard long, doc_id long, start int, text binary")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartition("doc_id")
+    everywhere = Window.partitionBy("shard")
+    found = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_stretches, STRETCHES)
+    found = found.withColumns({"low": F.min("doc_id").over(everywhere), "high": F.max("doc_id").over(everywhere)})
+    wanted = found.where("low < high").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    listed = texts.join(wanted, "doc_id", "left").select("doc_id", "text", F.coalesce("starts", F.array().cast("array<int>")).alias("starts"))
+    cut = listed.mapInArrow(_cut_out, "shard long, doc_id long, start int, text binary")
     sorted_cut = cut.repartition("shard").sortWithinPartitions("shard", "doc_id")
-    spans = cut_lineage(sorted_cut.mapInArrow(_find, "doc_id long, start int, stop int"))
+    spans = sorted_cut.mapInArrow(_find, "doc_id long, start int, stop int")
     per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return texts.join(per_document, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary"

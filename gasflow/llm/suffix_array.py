@@ -12,6 +12,8 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 def _spread(buckets: list[list[np.ndarray]], symbols: np.ndarray, at: np.ndarray) -> None:
     """Append positions to the buckets of their symbols, in their order."""
+    if not len(at):
+        return
     order = np.argsort(symbols, kind="stable")
     found, first = np.unique(symbols[order], return_index=True)
     for symbol, part in zip(found.tolist(), np.split(at[order], first[1:]), strict=True):

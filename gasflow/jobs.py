@@ -15,7 +15,7 @@ from gasflow.functions import day_of, month_key
 from gasflow.operators import grid, marks, minutes, product, readings, resample, sites
 from gasflow.plans import l0 as l0_plan
 from gasflow.plans import l1 as l1_plan
-from gasflow.session import new_run_dir
+from gasflow.session import cut_lineage, new_run_dir
 from gasflow.sources import export, raw, store
 from gasflow.tables import Tables
 
@@ -68,8 +68,9 @@ def load_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stores readings and quarantine below a fresh folder; returns the
     stored readings."""
     paths = l0_plan.L0Paths(new_run_dir(spark, "load_raw_readings"))
-    l0_plan.ingest(spark, Tables(spark, folder).log_lines, paths)
-    stored = spark.read.parquet(paths.readings)
+    lines = Tables(spark, folder).log_lines
+    l0_plan.ingest(spark, lines, paths)
+    stored = spark.read.schema(raw.load_raw_readings(lines).schema).parquet(paths.readings)
     return stored.select("site", "file_path", "received_at", "line_no", "ts", "species",
                          "CO2_dry", "CH4_dry", "CO", "H2O", "MPVPosition")
 
@@ -131,8 +132,13 @@ def attach_site(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_site_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts the readings of sites without a usable configuration, and
+    writes them to quarantine below a fresh folder."""
     t = Tables(spark, folder)
-    return sites.unknown_site_lines(raw.load_raw_readings(t.log_lines), t.sites)
+    readings = cut_lineage(raw.load_raw_readings(t.log_lines))
+    quarantine = l0_plan.L0Paths(new_run_dir(spark, "unknown_site_lines")).quarantine_sites
+    sites.quarantined_readings(readings, t.sites).write.parquet(quarantine)
+    return sites.unknown_site_lines(readings, t.sites)
 
 
 def site_config_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,11 +379,13 @@ def export_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_missing_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes one report file per site-month next to the product files;
-    returns their lines."""
+    """Writes each site-month's product file and its report beside it;
+    returns the reports' lines."""
     t = Tables(spark, folder)
     run = new_run_dir(spark, "export_missing_report")
-    lines = export.report_lines(product.missing_report(_usable_product(t)), t.sites)
+    usable = _usable_product(t)
+    export.write_text_files(export.product_lines(usable, t.sites, _l0_variables(t)), f"{run}/files", f"{run}/product")
+    lines = export.report_lines(product.missing_report(usable), t.sites)
     staged = export.write_text_files(lines, f"{run}/files", f"{run}/staging")
     return staged.select("file_name", F.col("line_no").cast("long"), "text")
 

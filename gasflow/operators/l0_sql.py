@@ -2,7 +2,6 @@
 site time, dedup, minute statistics, gate and grid. Used by the tests to
 check the Spark jobs against an independent engine."""
 
-from gasflow.operators.product_sql import exact_mean
 from gasflow.sources.raw_sql import PARSED_CTE
 
 _LOCAL = PARSED_CTE + """,
@@ -27,10 +26,10 @@ ranked AS (
 kept AS (SELECT * FROM ranked WHERE rn = 1),
 stats AS (
   SELECT site, date_trunc('minute', ts_local) AS ts,
-    """ + exact_mean("CO2_dry") + """ AS CO2_mean, stddev_samp(CO2_dry) AS CO2_sd, count(CO2_dry) AS CO2_n,
-    """ + exact_mean("CH4_dry") + """ AS CH4_mean, stddev_samp(CH4_dry) AS CH4_sd, count(CH4_dry) AS CH4_n,
-    """ + exact_mean("CO") + """ AS CO_mean, stddev_samp(CO) AS CO_sd, count(CO) AS CO_n,
-    max(height) AS Height, """ + exact_mean("MPVPosition") + """ AS MPVPosition
+    avg(CO2_dry) AS CO2_mean, stddev_samp(CO2_dry) AS CO2_sd, count(CO2_dry) AS CO2_n,
+    avg(CH4_dry) AS CH4_mean, stddev_samp(CH4_dry) AS CH4_sd, count(CH4_dry) AS CH4_n,
+    avg(CO) AS CO_mean, stddev_samp(CO) AS CO_sd, count(CO) AS CO_n,
+    max(height) AS Height, avg(MPVPosition) AS MPVPosition
   FROM kept GROUP BY site, date_trunc('minute', ts_local)
 ),
 gated AS (
@@ -227,7 +226,7 @@ old AS (
 ),
 merged AS (
   SELECT site, ts, """ + ", ".join(
-    f"round_even({exact_mean(c)} * 10000, 0) / 10000 AS {c}" for c in _PRODUCT_COLUMNS
+    f"round_even(avg({c})} * 10000, 0) / 10000 AS {c}" for c in _PRODUCT_COLUMNS
 ) + """
   FROM (SELECT * FROM old UNION ALL SELECT * FROM appended) GROUP BY site, ts
 )

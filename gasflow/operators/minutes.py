@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gasflow.config import GASES, PRODUCT_COLUMNS
 from gasflow.functions import round_fixed
-from gasflow.functions.stats import exact_mean
 
 
 def minute_stats(kept: DataFrame) -> DataFrame:
@@ -21,11 +20,11 @@ def minute_stats(kept: DataFrame) -> DataFrame:
     aggs = []
     for gas in GASES:
         aggs += [
-            exact_mean(F.col(gas.raw)).alias(f"{gas.name}_mean"),
+            F.avg(F.col(gas.raw)).alias(f"{gas.name}_mean"),
             F.stddev_samp(gas.raw).alias(f"{gas.name}_sd"),
             F.count(gas.raw).alias(f"{gas.name}_n"),
         ]
-    aggs += [F.max("height").alias("Height"), exact_mean(F.col("MPVPosition")).alias("MPVPosition")]
+    aggs += [F.max("height").alias("Height"), F.avg(F.col("MPVPosition")).alias("MPVPosition")]
     stats = kept.groupBy("site", "minute").agg(*aggs)
     order = ["site", "ts"] + [f"{g.name}_{s}" for g in GASES for s in ("mean", "sd", "n")] + ["Height", "MPVPosition"]
     return stats.withColumnRenamed("minute", "ts").select(*order)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gasflow.config import MINUTES_PER_DAY, PRODUCT_COLUMNS, REPORT_COLUMNS, TOPIC
 from gasflow.functions import day_of, decimal_digits, month_key, sentinel_to_null
-from gasflow.functions.stats import exact_mean
 
 
 def without_sentinels(product: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def merge_overlap(product: DataFrame) -> DataFrame:
     """One row per site and minute: each column the mean of that minute's
     non-null values (a null never pulls a mean down), null if none."""
     clean = without_sentinels(product)
-    return clean.groupBy("site", "ts").agg(*[exact_mean(F.col(c)).alias(c) for c in PRODUCT_COLUMNS])
+    return clean.groupBy("site", "ts").agg(*[F.avg(F.col(c)).alias(c) for c in PRODUCT_COLUMNS])
 
 
 def missing_report(product: DataFrame, expected: int = MINUTES_PER_DAY,

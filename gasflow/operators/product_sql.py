@@ -3,14 +3,6 @@ input tables registered as views under their own names. Used by the tests
 to check the Spark jobs against an independent engine."""
 
 
-def exact_mean(column: str) -> str:
-    """SQL for the fixed-point mean of ``gasflow.functions.stats``."""
-    return (
-        f"(CASE WHEN count({column}) > 0 THEN "
-        f"sum(CAST(round_even({column} * 1e10, 0) AS BIGINT))::DOUBLE / 1e10 / count({column}) END)"
-    )
-
-
 # The stored product with the old -9999 sentinel read as null.
 _CLEAN = """
 clean AS (
@@ -30,7 +22,7 @@ clean AS (
 _MERGED = _CLEAN + """,
 merged AS (
   SELECT site, ts, """ + ", ".join(
-    f"{exact_mean(c)} AS {c}"
+    f"avg({c}) AS {c}"
     for c in ("CO2_Avg", "CO2_SD", "CH4_Avg", "CH4_SD", "CO_Avg", "CO_SD", "Height", "MPVPosition")
 ) + """
   FROM clean GROUP BY site, ts

@@ -3,7 +3,7 @@ profile, bucket means with empty buckets, coverage gate, precision rounding
 and the L1 build over pending months. Used by the tests to check the Spark
 jobs against an independent engine."""
 
-from gasflow.operators.product_sql import _MERGED, PENDING_MONTHS, exact_mean
+from gasflow.operators.product_sql import _MERGED, PENDING_MONTHS
 
 _COLUMNS = ("CO2_Avg", "CO2_SD", "CH4_Avg", "CH4_SD", "CO_Avg", "CO_SD", "Height", "MPVPosition")
 _COUNTED = ("CO2_Avg", "CH4_Avg", "CO_Avg", "MPVPosition")
@@ -51,7 +51,7 @@ def _min_count(variable: str, step: int) -> str:
 def _buckets(source: str, step: int) -> str:
     """CTEs ``agg`` and ``buckets``: means and counts per site and bucket of
     relation ``source``, empty buckets inside each site's range included."""
-    means = ", ".join(f"{exact_mean(c)} AS {c}, count({c}) AS n_{c}" for c in _COLUMNS)
+    means = ", ".join(f"avg({c}) AS {c}, count({c}) AS n_{c}" for c in _COLUMNS)
     return f"""
 bucketed AS (SELECT *, time_bucket(INTERVAL {step} MINUTE, ts) AS bucket FROM {source}),
 agg AS (SELECT site, bucket AS ts, {means} FROM bucketed GROUP BY site, bucket),

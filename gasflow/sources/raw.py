@@ -79,42 +79,25 @@ def not_blank(text: Column) -> Column:
 
 
 def decoded_lines(log_lines: DataFrame, include: str | Sequence[str] | None = None,
-                  exclude: str | None = None, dedup: bool = True) -> DataFrame:
-    """Landed lines, decoded from Latin-1 and split into fields; with
-    ``dedup`` (the default) exact copies of a line are dropped first by a
-    hash aggregate over the whole row, which combines copies map-side and
-    spreads the rest by line, so a hot group of copies never meets in one
-    task. Without it, copies pass through and few input splits are spread
-    over the cores.
+                  exclude: str | None = None) -> DataFrame:
+    """Landed lines, decoded from Latin-1 and split into fields. Exact copies
+    of a line are dropped first by a hash aggregate over the whole row, which
+    combines copies map-side and spreads the rest by line, so a hot group of
+    copies never meets in one task.
 
     Columns: site, file_path, received_at, line_no, text, fields.
     """
     lines = log_lines.select("site", "file_path", "received_at", "line_no", "line")
     if include or exclude:
         lines = lines.where(path_filter(F.col("file_path"), include, exclude))
-    if dedup:
-        lines = lines.distinct()
-    else:
-        lines = spread(lines)
     return (
-        lines
+        lines.distinct()
         .withColumn("text", F.decode("line", "ISO-8859-1"))
         .withColumn("fields", split_fields(F.col("text")))
         .drop("line")
     )
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Lines spread over all cores when the input has fewer splits than
-    cores (a few large files); with many splits, as on a cluster, the lines
-    stay where the scan read them and no shuffle is added."""
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, *LINE_KEY)
-
-
 def header_line_no(skip: Iterable[int] = ()) -> int:
     """Line number of the header: the first line not skipped."""
     skipped = set(skip)
@@ -195,10 +178,9 @@ def classify(bound: DataFrame) -> DataFrame:
 
 
 def parsed_lines(log_lines: DataFrame, include: str | Sequence[str] | None = None,
-                 exclude: str | None = None, dedup: bool = True) -> DataFrame:
-    """Every non-blank data line of the landed lines, parsed and judged
-    (copies of a line kept unless ``dedup``)."""
-    return classify(bind_layouts(decoded_lines(log_lines, include, exclude, dedup)))
+                 exclude: str | None = None) -> DataFrame:
+    """Every distinct non-blank data line of the landed lines, parsed and judged."""
+    return classify(bind_layouts(decoded_lines(log_lines, include, exclude)))
 
 
 def file_rows_to_lines(files: DataFrame) -> DataFrame:
@@ -243,11 +225,9 @@ def rejects_from(parsed: DataFrame) -> DataFrame:
 
 
 def load_raw_readings(log_lines: DataFrame, include: str | Sequence[str] | None = None,
-                      exclude: str | None = None, dedup: bool = True) -> DataFrame:
-    """Typed readings of every accepted raw line. Without ``dedup`` landed
-    copies of a line may repeat, for consumers that drop them anyway (the
-    per-instant dedup), sparing a shuffle of the raw lines."""
-    return readings_from(parsed_lines(log_lines, include, exclude, dedup))
+                      exclude: str | None = None) -> DataFrame:
+    """Typed readings of every accepted raw line."""
+    return readings_from(parsed_lines(log_lines, include, exclude))
 
 
 def rejects_quarantine(log_lines: DataFrame) -> DataFrame:

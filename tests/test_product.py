@@ -127,3 +127,20 @@ def test_write_monthly_replaces_only_written_partitions(spark):
     store.write_product(product_df(spark, [("s", dt.datetime(2019, 8, 5), 5.0)]), path)
     stored = sorted((r["month"], r["CO2_Avg"]) for r in store.read_product_store(spark, path).collect())
     assert stored == [("2019-08", 5.0), ("2019-09", 3.0)]
+
+
+def test_means_keep_every_decimal(spark):
+    ts = dt.datetime(2019, 8, 1)
+    assert product.merge_overlap(product_df(spark, [("s", ts, 0.12345678912345)])).first()["CO2_Avg"] == 0.12345678912345
+
+
+def test_export_ignores_the_session_limit_of_rows_per_file(spark):
+    lines = spark.createDataFrame([("s", "f.dat", n, f"line {n}") for n in range(5)], "site string, file_name string, line_no int, text string")
+    run = new_run_dir(spark, "many-parts")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        export.write_text_files(lines, f"{run}/files", f"{run}/staging")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    with open(f"{run}/files/s/f.dat") as file:
+        assert file.read().split("\n")[:5] == [f"line {n}" for n in range(5)]

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasflow.llm.tokens import text_encoder
+from gasflow.llm.tokens import TextEncoder
 from gasflow.llm.words import chunks
 from gasflow.session import cut_lineage
 
@@ -40,7 +40,7 @@ def tokenize(documents: DataFrame, capacity: int = CAPACITY, folder: str | None
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(folder)
+        encoder = TextEncoder(folder)  # its words go when the task ends
         for batch in chunks(batches, "text"):
             out = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):

@@ -37,7 +37,7 @@ class TextEncoder:
     by the tokenizers library.
     """
 
-    KEPT_WORDS = 400_000
+    KEPT_WORDS = 200_000
 
     def __init__(self, folder: str):
         self.whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
@@ -58,8 +58,3 @@ class TextEncoder:
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = text.split(" ")
         return self.word(first) + b"".join([self.word(" " + word) for word in rest])
-
-
-@lru_cache(maxsize=1)
-def text_encoder(folder: str) -> TextEncoder:
-    return TextEncoder(folder)

@@ -226,7 +226,7 @@ old AS (
 ),
 merged AS (
   SELECT site, ts, """ + ", ".join(
-    f"round_even(avg({c})} * 10000, 0) / 10000 AS {c}" for c in _PRODUCT_COLUMNS
+    f"round_even(avg({c}) * 10000, 0) / 10000 AS {c}" for c in _PRODUCT_COLUMNS
 ) + """
   FROM (SELECT * FROM old UNION ALL SELECT * FROM appended) GROUP BY site, ts
 )

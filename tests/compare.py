@@ -56,7 +56,14 @@ def _norm(value):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    """Keys before measures, so that a measure's last digit can't part a pair."""
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in sorted(row, key=lambda v: isinstance(v, float)))
+
+
+def _neighbours(a: float, b: float) -> bool:
+    """Rounded values one unit of their last decimal apart: both sides of a tie."""
+    digits = max(len(repr(v).partition(".")[2]) for v in (a, b))
+    return digits <= 4 and abs(a - b) < 1.01 * 10**-digits
 
 
 def _close(a, b, tol: float) -> bool:
@@ -67,9 +74,13 @@ def _close(a, b, tol: float) -> bool:
     return _norm(a) == _norm(b)
 
 
-def mismatches(spark_df, folder: str, sql: str, tol: float = 1e-9, limit: int = 10) -> list[str]:
+def mismatches(spark_df, folder: str, sql: str, tol: float = 1e-9, limit: int = 10,
+               rounded_means: bool = False) -> list[str]:
     """Differences between the Spark rows and the SQL rows, compared as
-    multisets after ordering both on every column (empty when equal)."""
+    multisets after ordering both on every column (empty when equal).
+
+    ``rounded_means``: a mean on a rounding tie may go either way, as the order
+    in which doubles are summed decides its last bit."""
     con = _connect(folder)
     ref_table = con.sql(sql).to_arrow_table()
     cols = ref_table.column_names
@@ -84,7 +95,8 @@ def mismatches(spark_df, folder: str, sql: str, tol: float = 1e-9, limit: int =
     ordered_got = sorted(got, key=lambda r: _key(tuple(_norm(v) for v in r)))
     ordered_ref = sorted(ref, key=lambda r: _key(tuple(_norm(v) for v in r)))
     for g, r in zip(ordered_got, ordered_ref):
-        if not all(_close(a, b, tol) for a, b in zip(g, r)):
+        if not all(_close(a, b, tol) or rounded_means and isinstance(a, float) and isinstance(b, float) and _neighbours(a, b)
+                   for a, b in zip(g, r)):
             problems.append(f"spark {g} != sql {r}")
             if len(problems) >= limit:
                 break

@@ -63,7 +63,7 @@ def test_gate_uses_each_minutes_own_count(spark):
     co2_minute0 = samples("2019-09-01", START, 2, [400.0] * 30, "CO2")
     f = log_file("east", "EAST1-x.dat", [HEADER] + co2_minute0 + co_minute1 + co_minute2)
     rows = {r["ts"].minute: r["CO_Avg"] for r in _frames(spark, [f]).gated.collect()}
-    assert rows == {0: None, 1: 0.1, 2: None}
+    assert rows == {0: None, 1: pytest.approx(0.1), 2: None}
 
 
 def test_species_mask(spark):

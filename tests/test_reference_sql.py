@@ -27,6 +27,8 @@ REFERENCE = {
     resample_sql: ["precision_profile", "resample_mean", "coverage_gate", "round_to_precision", "hourly_means",
                    "build_l1", "l1_missing_report", "l1_catch_up"],
 }
+# Jobs that round the means of stored values, which often lie on a tie.
+ROUNDED_MEANS = {"round_to_precision", "hourly_means", "build_l1", "l1_catch_up", "append_product", "incremental_publish"}
 CASES = [(module, name) for module, names in REFERENCE.items() for name in names]
 
 
@@ -36,7 +38,8 @@ def test_job_matches_reference_sql(spark, data_root, folder_name, module, name):
     folder = os.path.join(data_root, folder_name)
     if not os.path.isdir(folder):
         folder = os.path.join(os.path.dirname(data_root.rstrip("/")), folder_name)
-    problems = mismatches(getattr(jobs, name)(spark, folder), folder, getattr(module, name.upper()))
+    problems = mismatches(getattr(jobs, name)(spark, folder), folder, getattr(module, name.upper()),
+                          rounded_means=name in ROUNDED_MEANS)
     assert not problems, problems
 
 

@@ -56,8 +56,9 @@ REPORT_COLUMNS: tuple[str, ...] = ("CO2_Avg", "CH4_Avg", "CO_Avg", "MPVPosition"
 # Text markers that mean "no value" in raw logs.
 NULL_MARKERS: tuple[str, ...] = ("NAN", "null", "NULL")
 
-# Numeric sentinels that mean "no value" in raw logs and stored products.
+# Numeric sentinels that mean "no value" in raw logs, and the one in stored products.
 NULL_SENTINELS: tuple[float, ...] = (-9999.0, -99999.0)
+STORED_SENTINEL = -9999.0
 
 # Minutes per day: the expected count of one-minute rows in a daily report.
 MINUTES_PER_DAY = 1440

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gasflow.config import NULL_SENTINELS
+from gasflow.config import NULL_SENTINELS, STORED_SENTINEL
 
 # A plain decimal or exponent-form number, as the analyzers print them.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -16,8 +16,8 @@ def is_sentinel(value: Column) -> Column:
 
 
 def sentinel_to_null(value: Column) -> Column:
-    """A stored value, with the old missing-value sentinels read as null."""
-    return F.when(~is_sentinel(value), value)
+    """A stored value, with the old missing-value sentinel -9999 read as null."""
+    return F.when(value != STORED_SENTINEL, value)
 
 
 def number_or_null(token: Column) -> Column:

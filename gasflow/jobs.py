@@ -7,12 +7,14 @@ work folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasflow.config import GASES, L1_FOLDERS, PRODUCT_COLUMNS, resolution_label
 from gasflow.functions import day_of, month_key
-from gasflow.operators import grid, marks, minutes, product, readings, resample, sites
+from gasflow.operators import analyzers, grid, marks, minutes, outages, product, readings, resample, sites
 from gasflow.plans import l0 as l0_plan
 from gasflow.plans import l1 as l1_plan
 from gasflow.session import cut_lineage, new_run_dir
@@ -24,6 +26,9 @@ from gasflow.tables import Tables
 SELECT_INCLUDE = ("201908", "201909")
 SELECT_EXCLUDE = "sync"
 
+# Line numbers of the first thirty samples of a file.
+SETTLING_LINES = range(2, 32)
+
 
 def _frames(spark: SparkSession, folder: str, with_variables: bool = False) -> l0_plan.L0Frames:
     """The L0 chain over a folder's raw lines (landed copies dropped first)."""
@@ -221,6 +226,14 @@ def build_l0(spark: SparkSession, folder: str) -> DataFrame:
     return l0_plan.build_l0(spark, t.log_lines, t.sites, t.site_variables, root)
 
 
+def build_l0_skipping_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The L0 build without the samples of a settling analyzer: the first
+    thirty of every file."""
+    t = Tables(spark, folder)
+    root = new_run_dir(spark, "build_l0_skipping_lines")
+    return l0_plan.build_l0(spark, t.log_lines, t.sites, t.site_variables, root, skip=SETTLING_LINES)
+
+
 def l0_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per site: raw lines, rejects, readings, kept readings, minutes and
     gated minutes, so every loss of the L0 build is accounted for."""
@@ -465,6 +478,14 @@ def incremental_publish(spark: SparkSession, folder: str) -> DataFrame:
     return l0_plan.incremental_publish(spark, t.log_lines, t.sites, t.site_variables, paths)
 
 
+def backfill_late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeds a store, then fills gaps of its published months from late files."""
+    t = Tables(spark, folder)
+    paths = l0_plan.L0Paths(new_run_dir(spark, "backfill_late_readings"))
+    l0_plan.seed_store(spark, t.l0_minutes, t.progress, paths)
+    return l0_plan.backfill_late(spark, t.log_lines, t.sites, t.site_variables, paths)
+
+
 def replay_incremental_l0(spark: SparkSession, folder: str) -> DataFrame:
     """Seeds a store, then publishes the landed lines one arrival day at a
     time."""
@@ -499,21 +520,65 @@ def l1_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return l1_plan.l1_catch_up(spark, t.l0_minutes, t.thresholds, progress_path, root)
 
 
+def _l1_exports(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """Builds L1 and writes its product files below ``run``: the L1 rows and
+    the files' lines."""
+    t = Tables(spark, folder)
+    pending = cut_lineage(l1_plan.pending_input(t.l0_minutes, t.progress))
+    rows = cut_lineage(l1_plan.l1_rows(pending, resample.threshold_map(t.thresholds)))
+    variables = export.variable_lists(select_site_variables(spark, folder), "l1")
+    parts = []
+    for m, name in L1_FOLDERS.items():
+        part = rows.where(F.col("resolution") == resolution_label(m)).drop("resolution")
+        parts.append(export.product_lines(part, t.sites, variables, level="L1").withColumn("folder", F.lit(name)))
+    lines = reduce(DataFrame.unionByName, parts)
+    return rows, export.write_text_files(lines, f"{run}/files", f"{run}/staging", folder_col="folder")
+
+
 def export_l1_product(spark: SparkSession, folder: str) -> DataFrame:
     """Builds L1 and writes one banner-headed file per site, resolution and
     month into one folder per resolution; returns the files' lines."""
+    _, staged = _l1_exports(spark, folder, new_run_dir(spark, "export_l1_product"))
+    return staged.select("folder", "file_name", F.col("line_no").cast("long"), "text")
+
+
+def l1_export_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the L1 product files and, beside each, its daily missing-data
+    report; returns the reports' lines."""
     t = Tables(spark, folder)
-    run = new_run_dir(spark, "export_l1_product")
-    rows = l1_plan.l1_rows(l1_plan.pending_input(t.l0_minutes, t.progress), resample.threshold_map(t.thresholds))
-    ranked = select_site_variables(spark, folder)
-    variables = export.variable_lists(ranked, "l1")
+    run = new_run_dir(spark, "l1_export_reports")
+    rows, _ = _l1_exports(spark, folder, run)
+    report = l1_plan.l1_missing_report(rows).join(sites.usable_sites(t.sites).select("site"), "site", "left_semi")
     parts = []
     for m, name in L1_FOLDERS.items():
-        part = rows.where(F.col("resolution") == resolution_label(m)).drop("resolution")
-        lines = export.product_lines(part, t.sites, variables, level="L1")
-        parts.append(lines.withColumn("folder", F.lit(name)))
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
-    staged = export.write_text_files(lines, f"{run}/files", f"{run}/staging", folder_col="folder")
+        part = report.where(F.col("resolution") == resolution_label(m)).drop("resolution")
+        parts.append(export.report_lines(part, t.sites, level="L1").withColumn("folder", F.lit(name)))
+    lines = reduce(DataFrame.unionByName, parts)
+    staged = export.write_text_files(lines, f"{run}/files", f"{run}/staging_report", folder_col="folder")
     return staged.select("folder", "file_name", F.col("line_no").cast("long"), "text")
+
+
+def raw_to_l1(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds everything from the raw lines: the minute product, then its
+    averages at every resolution; returns the averages."""
+    t = Tables(spark, folder)
+    root = new_run_dir(spark, "raw_to_l1")
+    minutes = l0_plan.build_l0(spark, t.log_lines, t.sites, t.site_variables, root)
+    return l1_plan.publish_l1(minutes, t.thresholds, root)
+
+
+# Analyzers and outages --------------------------------------------------------------
+
+
+def outage_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.outage_periods(Tables(spark, folder).l0_minutes)
+
+
+def analyzer_health(spark: SparkSession, folder: str) -> DataFrame:
+    lines = Tables(spark, folder).log_lines
+    return analyzers.analyzer_health(raw.load_raw_readings(lines, fields=analyzers.HEALTH_FIELDS))
+
+
+def valve_position_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analyzers.valve_position_minutes(l0_plan.L0Frames(raw.load_raw_readings(t.inlet_lines), t.sites).kept)

@@ -11,23 +11,24 @@ overwrite of the touched (site, month) partitions -> missing reports -> marks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasflow.config import PRODUCT_COLUMNS
-from gasflow.functions import day_of, round_fixed
+from gasflow.config import GASES, PRODUCT_COLUMNS
+from gasflow.functions import day_of, month_key, round_fixed
 from gasflow.operators.grid import fill_grid, minute_grid, reading_bounds
-from gasflow.operators.marks import current_marks, month_marks
+from gasflow.operators.marks import current_marks, late_readings, month_marks
 from gasflow.operators.minutes import minute_gate, minute_stats
 from gasflow.operators.product import merge_overlap, missing_report
 from gasflow.operators.readings import dedup_readings, local_readings
 from gasflow.operators.sites import enabled_product_columns, quarantined_readings
 from gasflow.session import broadcast_if_small, cut_lineage
 from gasflow.sources import store
-from gasflow.sources.raw import parsed_lines, readings_from, rejects_from
+from gasflow.sources.raw import load_raw_readings, parsed_lines, readings_from, rejects_from
 
 
 def disable_columns(product: DataFrame, site_variables: DataFrame, stage: str) -> DataFrame:
@@ -112,10 +113,12 @@ class L0Paths:
         return f"{self.root}/progress"
 
 
-def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, mode: str = "overwrite") -> DataFrame:
+def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, mode: str = "overwrite",
+           skip: Iterable[int] = ()) -> DataFrame:
     """Parse the lines once (materialised in the checkpoint folder), store
     accepted readings by site and UTC date and rejected lines in quarantine,
-    and return the accepted readings.
+    and return the accepted readings. Line numbers in ``skip`` are ignored in
+    every file.
 
     Landed copies of a line are dropped first, by a hash aggregate over the
     whole raw row: it combines copies map-side and spreads what is left by
@@ -123,7 +126,7 @@ def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, mode: str
     share of all rows) never reaches one task, and the (site, day) and
     (site, minute) exchanges after it only see distinct lines.
     """
-    parsed = parsed_lines(log_lines).withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
+    parsed = parsed_lines(log_lines, skip=skip).withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
     parsed = cut_lineage(parsed)
     readings = readings_from(parsed)
     (
@@ -146,10 +149,11 @@ def publish(frames: L0Frames, paths: L0Paths, product: DataFrame | None = None)
 
 
 def build_l0(spark: SparkSession, log_lines: DataFrame, sites: DataFrame, site_variables: DataFrame,
-             root: str) -> DataFrame:
-    """Fresh L0 build over all landed lines, writing below ``root``."""
+             root: str, skip: Iterable[int] = ()) -> DataFrame:
+    """Fresh L0 build over all landed lines, writing below ``root``. Line
+    numbers in ``skip``, such as a preamble, are ignored in every file."""
     paths = L0Paths(root)
-    readings = ingest(spark, log_lines, paths)
+    readings = ingest(spark, log_lines, paths, skip=skip)
     quarantined_readings(readings, sites).write.mode("overwrite").parquet(paths.quarantine_sites)
     frames = L0Frames(readings, sites, site_variables)
     return publish(frames, paths)
@@ -198,6 +202,42 @@ def incremental_publish(spark: SparkSession, log_lines: DataFrame, sites: DataFr
     return publish(frames, paths, merged)
 
 
+def fill_gaps(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows with their gaps filled from new rows of the same site and
+    minute, and the new rows of minutes that the store lacks. A gas takes mean
+    and SD together, and only where the stored mean is null."""
+    old, late = stored.alias("old"), new.alias("late")
+    joined = old.join(late, ["site", "ts"], "full")
+    values = {}
+    for gas in GASES:
+        gap = F.col(f"old.{gas.avg}").isNull() & F.col(f"late.{gas.avg}").isNotNull()
+        for name in (gas.avg, gas.sd):
+            values[name] = F.when(gap, F.col(f"late.{name}")).otherwise(F.col(f"old.{name}"))
+    for name in ("Height", "MPVPosition"):
+        values[name] = F.coalesce(f"old.{name}", f"late.{name}")
+    return joined.select("site", "ts", *[round_fixed(values[name]).alias(name) for name in PRODUCT_COLUMNS])
+
+
+def backfill_late(spark: SparkSession, log_lines: DataFrame, sites: DataFrame, site_variables: DataFrame,
+                  paths: L0Paths) -> DataFrame:
+    """Fill gaps of published months from readings that arrived after the
+    site's mark had passed them. Published values and marks stay; only months
+    with such readings, and their reports, are rewritten. Returns their rows."""
+    frames = L0Frames(cut_lineage(load_raw_readings(log_lines)), sites, site_variables)
+    progress = store.read_progress(spark, paths.progress)
+    stored = store.read_product_store(spark, paths.product)
+    months = cut_lineage(late_readings(frames.kept, stored, progress).select("site", "month"))
+
+    def treated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", month_key(F.col("ts"))).join(months, ["site", "month"], "left_semi")
+
+    new = treated(frames.product).join(current_marks(progress, "L0"), "site").where(F.col("ts") < F.col("mark"))
+    product = cut_lineage(fill_gaps(merge_overlap(treated(stored)), new.select("site", "ts", *PRODUCT_COLUMNS)))
+    store.write_product(product, paths.product)
+    store.write_report(missing_report(product), paths.reports)
+    return product
+
+
 def seed_store(spark: SparkSession, l0_minutes: DataFrame, progress: DataFrame, paths: L0Paths) -> None:
     """Start a store and progress history from existing tables."""
     store.write_product(l0_minutes.select("site", "ts", *PRODUCT_COLUMNS), paths.product)

@@ -149,7 +149,7 @@ def field_token(name: str) -> Column:
     return F.when(pos > 0, F.get(F.col("fields"), pos - 1))
 
 
-def classify(bound: DataFrame) -> DataFrame:
+def classify(bound: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
     """Parse bound data lines (fields plus their file's layout) into UTC
     timestamp, numeric fields and verdict: ``reason`` is null for an
     accepted line.
@@ -160,14 +160,14 @@ def classify(bound: DataFrame) -> DataFrame:
     several times.
     """
     keys = ["site", *LINE_KEY, "text", "n_fields", "n_header"]
-    tokens = bound.select(*keys, *[field_token(name).alias(f"_tok_{name}") for name in ("DATE", "TIME", *READING_FIELDS)])
+    tokens = bound.select(*keys, *[field_token(name).alias(f"_tok_{name}") for name in ("DATE", "TIME", *fields)])
     numbers = tokens.select(
         *keys,
         parse_timestamp(F.col("_tok_DATE"), F.col("_tok_TIME")).alias("ts"),
-        *[number_or_null(F.col(f"_tok_{name}")).alias(f"_num_{name}") for name in READING_FIELDS],
+        *[number_or_null(F.col(f"_tok_{name}")).alias(f"_num_{name}") for name in fields],
     )
     values = numbers.select(
-        *keys, "ts", *[valid_number(F.col(f"_num_{name}")).alias(name) for name in READING_FIELDS]
+        *keys, "ts", *[valid_number(F.col(f"_num_{name}")).alias(name) for name in fields]
     )
     too_many = F.col("n_fields") > F.col("n_header")
     reason = (
@@ -178,9 +178,12 @@ def classify(bound: DataFrame) -> DataFrame:
 
 
 def parsed_lines(log_lines: DataFrame, include: str | Sequence[str] | None = None,
-                 exclude: str | None = None) -> DataFrame:
-    """Every distinct non-blank data line of the landed lines, parsed and judged."""
-    return classify(bind_layouts(decoded_lines(log_lines, include, exclude)))
+                 exclude: str | None = None, skip: Iterable[int] = (),
+                 fields: Sequence[str] = READING_FIELDS) -> DataFrame:
+    """Every distinct non-blank data line of the landed lines, parsed and
+    judged. ``skip`` lists line numbers to ignore in every file; ``fields``
+    names the numeric columns to read."""
+    return classify(bind_layouts(decoded_lines(log_lines, include, exclude), skip=list(skip)), fields)
 
 
 def file_rows_to_lines(files: DataFrame) -> DataFrame:
@@ -212,9 +215,9 @@ def parsed_files(files: DataFrame) -> DataFrame:
     return classify(file_rows_to_lines(files))
 
 
-def readings_from(parsed: DataFrame) -> DataFrame:
+def readings_from(parsed: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
     """Accepted lines as readings (key: file_path, received_at, line_no)."""
-    return parsed.where(F.col("reason").isNull()).select("site", *LINE_KEY, "ts", *READING_FIELDS)
+    return parsed.where(F.col("reason").isNull()).select("site", *LINE_KEY, "ts", *fields)
 
 
 def rejects_from(parsed: DataFrame) -> DataFrame:
@@ -225,9 +228,10 @@ def rejects_from(parsed: DataFrame) -> DataFrame:
 
 
 def load_raw_readings(log_lines: DataFrame, include: str | Sequence[str] | None = None,
-                      exclude: str | None = None) -> DataFrame:
+                      exclude: str | None = None, skip: Iterable[int] = (),
+                      fields: Sequence[str] = READING_FIELDS) -> DataFrame:
     """Typed readings of every accepted raw line."""
-    return readings_from(parsed_lines(log_lines, include, exclude))
+    return readings_from(parsed_lines(log_lines, include, exclude, skip, fields), fields)
 
 
 def rejects_quarantine(log_lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("log_lines", "sites", "site_variables", "thresholds", "l0_minutes", "progress")
+TABLES = ("log_lines", "inlet_lines", "sites", "site_variables", "thresholds", "l0_minutes", "progress")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

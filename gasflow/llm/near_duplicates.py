@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasflow.llm.components import components
@@ -21,6 +21,9 @@ from gasflow.session import cut_lineage
 TUPLES, TUPLE_SIZE = 16, 3
 # Least similarity of linked documents, in hundredths of their shingles' union.
 MIN_SIMILARITY = 75
+# The first turn that compares all pairs with a pivot. The search ends after so
+# many such turns in a row that bring no new link.
+WHOLE_TURN, IDLE_TURNS = 2, 2
 
 _SEEDS = np.random.default_rng(6).integers(1, 2**64, (TUPLES, TUPLE_SIZE), dtype=np.uint64)
 
@@ -92,16 +95,35 @@ def buckets(distinct: DataFrame) -> DataFrame:
     return keys.join(keys.groupBy("key").count().where("count > 1"), "key", "left_semi")
 
 
+def spanning(labelled: DataFrame) -> DataFrame:
+    """The rows of buckets whose documents are not all in one component yet."""
+    labels = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return labelled.join(labels.where("low < high").select("key"), "key", "left_semi")
+
+
 def candidates(labelled: DataFrame, turn: int) -> DataFrame:
-    """Pairs a < b to compare: in each bucket two pivots, from the components
-    with the smallest and the largest label, against all documents of other
-    components. Never all pairs of a bucket."""
-    member = F.struct("label", F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n")
-    pivots = labelled.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high")).where("low.label < high.label")
+    """Pairs a < b to compare, with the number of buckets that propose them
+    (``votes``) and the document that met the pivot (``id``): in each bucket two
+    pivots, from two components that change by turn, against all documents of
+    other components. Never all pairs of a bucket."""
+    member = F.struct(F.xxhash64("label", F.lit(turn)).alias("c"), F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n", "label")
+    pivots = labelled.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high")).where("low.c < high.c")
     met = labelled.join(pivots, "key").select("id", "n", "label", F.explode(F.array("low", "high")).alias("pivot"))
     sizes_allow = 100 * F.least("n", "pivot.n") >= MIN_SIMILARITY * F.greatest("n", "pivot.n")
     met = met.where((F.col("label") != F.col("pivot.label")) & sizes_allow)
-    return met.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
+    pairs = met.groupBy("id", F.col("pivot.id").alias("other")).agg(F.count("*").alias("votes"))
+    return pairs.select("id", "votes", F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+
+def likeliest(pairs: DataFrame, turn: int) -> DataFrame:
+    """The pairs to compare now: for each document those that most buckets
+    propose, one at first, then more, and all from turn ``WHOLE_TURN`` on. Most
+    documents of a large group are linked by their first comparison and need no
+    other."""
+    if turn >= WHOLE_TURN:
+        return pairs.select("a", "b").distinct()
+    order = Window.partitionBy("id").orderBy(F.desc("votes"), "a", "b")
+    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 16**turn).select("a", "b").distinct()
 
 
 def group(documents: DataFrame) -> DataFrame:
@@ -126,18 +148,22 @@ def group(documents: DataFrame) -> DataFrame:
     sets = cut_lineage(texts_compared.mapInArrow(_shingle_sets, "id long, shingles binary").dropDuplicates(["id"]))
     left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
 
-    turn, compared = 0, None
-    while True:  # until new pivots bring no new link
-        pairs = candidates(shared.join(labels, "id"), turn)
-        pairs = cut_lineage(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+    turn, idle, compared = 0, 0, None
+    while idle < IDLE_TURNS:
+        shared = cut_lineage(spanning(shared.drop("label").join(labels, "id")))
+        pairs = candidates(shared, turn)
+        pairs = pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = cut_lineage(likeliest(pairs, turn))
         compared = pairs if compared is None else compared.union(pairs)
         links = cut_lineage(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long"))
+        whole, turn = turn >= WHOLE_TURN, turn + 1
         if links.isEmpty():
-            break
+            idle += whole
+            continue
+        idle = 0
         ends = links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b")
         roots = components(ends.select(F.col("la").alias("a"), F.col("lb").alias("b"))).withColumnRenamed("node", "label")
         labels = cut_lineage(labels.join(roots, "label", "left").select("id", F.coalesce("root", "label").alias("label")))
-        turn += 1
 
     moved = distinct.select(*same, "id").join(labels, "id", "left").select(*same, F.coalesce("label", "id").alias("root"))
     found = sketches.drop("tuples").join(moved, same, "left")

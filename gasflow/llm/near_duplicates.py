@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasflow.llm.components import components
@@ -57,28 +57,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, _, _, sets in _sets(batches):
-        yield pa.RecordBatch.from_pydict({"id": batch["doc_id"], "shingles": list(map(_pack, sets))})
+        shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_pydict({"id": batch["doc_id"], "shingles": shingles})
 
 
-def _pack(shingles: np.ndarray) -> bytes:
-    """The upper six bytes of each hash: enough to tell one document's shingles apart."""
-    return np.unique(shingles >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-    return wide.view(np.uint64).ravel()
-
-
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        similar = []
-        for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True):
-            x, y = _unpack(x), _unpack(y)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            similar.append(100 * common >= MIN_SIMILARITY * (len(x) + len(y) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+def similar(x: Column, y: Column) -> Column:
+    """Whether two full shingle sets are similar enough to link."""
+    common = F.size(F.array_intersect(x, y))
+    return 100 * common >= MIN_SIMILARITY * (F.size(x) + F.size(y) - common)
 
 
 def buckets(distinct: DataFrame) -> DataFrame:
@@ -145,7 +131,7 @@ def group(documents: DataFrame) -> DataFrame:
     shared = cut_lineage(buckets(distinct))
     labels = cut_lineage(shared.select("id", F.col("id").alias("label")).distinct())
     texts_compared = texts.withColumnRenamed("doc_id", "id").join(labels, "id", "left_semi").withColumnRenamed("id", "doc_id")
-    sets = cut_lineage(texts_compared.mapInArrow(_shingle_sets, "id long, shingles binary").dropDuplicates(["id"]))
+    sets = cut_lineage(texts_compared.mapInArrow(_shingle_sets, "id long, shingles array<long>").dropDuplicates(["id"]))
     left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
 
     turn, idle, compared = 0, 0, None
@@ -155,7 +141,7 @@ def group(documents: DataFrame) -> DataFrame:
         pairs = pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")
         pairs = cut_lineage(likeliest(pairs, turn))
         compared = pairs if compared is None else compared.union(pairs)
-        links = cut_lineage(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long"))
+        links = cut_lineage(pairs.join(left, "a").join(right, "b").where(similar(F.col("x"), F.col("y"))).select("a", "b"))
         whole, turn = turn >= WHOLE_TURN, turn + 1
         if links.isEmpty():
             idle += whole

@@ -21,9 +21,10 @@ from gasflow.session import cut_lineage
 TUPLES, TUPLE_SIZE = 16, 3
 # Least similarity of linked documents, in hundredths of their shingles' union.
 MIN_SIMILARITY = 75
-# The first turn that compares all pairs with a pivot. The search ends after so
-# many such turns in a row that bring no new link.
-WHOLE_TURN, IDLE_TURNS = 2, 2
+# The first turn that compares all pairs with a pivot. Turns with pivots go on
+# while at least one in so many comparisons links; then all that is left is compared.
+WHOLE_TURN, WORTHWHILE = 2, 10
+PARITY_BITS = 1024
 
 _SEEDS = np.random.default_rng(6).integers(1, 2**64, (TUPLES, TUPLE_SIZE), dtype=np.uint64)
 
@@ -55,10 +56,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``PARITY_BITS``
+    places, as 64-bit numbers. Two sets differ in at least as many shingles as
+    these bits differ."""
+    places = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).view(np.int64)
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, _, _, sets in _sets(batches):
         shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_pydict({"id": batch["doc_id"], "shingles": shingles})
+        bits = pa.array([parities(s) for s in sets], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_pydict({"id": batch["doc_id"], "shingles": shingles, "bits": bits})
 
 
 def similar(x: Column, y: Column) -> Column:
@@ -91,7 +101,7 @@ def candidates(labelled: DataFrame, turn: int) -> DataFrame:
     """Pairs a < b to compare, with the number of buckets that propose them
     (``votes``) and the document that met the pivot (``id``): in each bucket two
     pivots, from two components that change by turn, against all documents of
-    other components. Never all pairs of a bucket."""
+    other components."""
     member = F.struct(F.xxhash64("label", F.lit(turn)).alias("c"), F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n", "label")
     pivots = labelled.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high")).where("low.c < high.c")
     met = labelled.join(pivots, "key").select("id", "n", "label", F.explode(F.array("low", "high")).alias("pivot"))
@@ -101,6 +111,26 @@ def candidates(labelled: DataFrame, turn: int) -> DataFrame:
     return pairs.select("id", "votes", F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
 
 
+def remaining(labelled: DataFrame, bits: DataFrame) -> DataFrame:
+    """Every pair a < b of a bucket from two components that can be similar:
+    each document outside the bucket's largest component against all others.
+    Sizes and parity bits rule out only pairs that are not similar."""
+    sizes = labelled.groupBy("key", "label").count()
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
+    members = labelled.join(largest, "key").join(bits, "id")
+    x, y = members.where("label != largest").alias("x"), members.alias("y")
+    differing = sum(F.bit_count(F.col("x.bits")[k].bitwiseXOR(F.col("y.bits")[k])) for k in range(PARITY_BITS // 64))
+    total = F.col("x.n") + F.col("y.n")
+    can_link = (
+        (F.col("x.label") != F.col("y.label"))
+        & ((F.col("y.label") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
+        & (100 * F.least("x.n", "y.n") >= MIN_SIMILARITY * F.greatest("x.n", "y.n"))
+        & ((100 + MIN_SIMILARITY) * differing <= (100 - MIN_SIMILARITY) * total)
+    )
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & can_link)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def likeliest(pairs: DataFrame, turn: int) -> DataFrame:
     """The pairs to compare now: for each document those that most buckets
     propose, one at first, then more, and all from turn ``WHOLE_TURN`` on. Most
@@ -131,25 +161,27 @@ def group(documents: DataFrame) -> DataFrame:
     shared = cut_lineage(buckets(distinct))
     labels = cut_lineage(shared.select("id", F.col("id").alias("label")).distinct())
     texts_compared = texts.withColumnRenamed("doc_id", "id").join(labels, "id", "left_semi").withColumnRenamed("id", "doc_id")
-    sets = cut_lineage(texts_compared.mapInArrow(_shingle_sets, "id long, shingles array<long>").dropDuplicates(["id"]))
-    left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
+    sets = texts_compared.mapInArrow(_shingle_sets, "id long, shingles array<long>, bits array<long>")
+    sets = cut_lineage(sets.dropDuplicates(["id"]))
+    left, right = sets.select("id", "shingles").toDF("a", "x"), sets.select("id", "shingles").toDF("b", "y")
 
-    turn, idle, compared = 0, 0, None
-    while idle < IDLE_TURNS:
+    turn, last, compared = 0, False, None
+    while True:
         shared = cut_lineage(spanning(shared.drop("label").join(labels, "id")))
-        pairs = candidates(shared, turn)
+        pairs = remaining(shared, sets.select("id", "bits")) if last else candidates(shared, turn)
         pairs = pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = cut_lineage(likeliest(pairs, turn))
+        pairs = cut_lineage(pairs if last else likeliest(pairs, turn))
         compared = pairs if compared is None else compared.union(pairs)
         links = cut_lineage(pairs.join(left, "a").join(right, "b").where(similar(F.col("x"), F.col("y"))).select("a", "b"))
-        whole, turn = turn >= WHOLE_TURN, turn + 1
-        if links.isEmpty():
-            idle += whole
-            continue
-        idle = 0
-        ends = links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b")
-        roots = components(ends.select(F.col("la").alias("a"), F.col("lb").alias("b"))).withColumnRenamed("node", "label")
-        labels = cut_lineage(labels.join(roots, "label", "left").select("id", F.coalesce("root", "label").alias("label")))
+        found = links.count()
+        if found:
+            ends = links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b")
+            roots = components(ends.select(F.col("la").alias("a"), F.col("lb").alias("b"))).withColumnRenamed("node", "label")
+            labels = cut_lineage(labels.join(roots, "label", "left").select("id", F.coalesce("root", "label").alias("label")))
+        if last:
+            break
+        last = turn >= WHOLE_TURN and found * WORTHWHILE <= pairs.count()
+        turn += 1
 
     moved = distinct.select(*same, "id").join(labels, "id", "left").select(*same, F.coalesce("label", "id").alias("root"))
     found = sketches.drop("tuples").join(moved, same, "left")

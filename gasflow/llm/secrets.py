@@ -28,6 +28,8 @@ RANDOM = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 MIN_RANDOM = 20
 # Random letters and digits need a token for every 1.1 to 1.7 characters, invented words one for every 2 or more.
 MAX_CHARS_PER_TOKEN = 1.8
+# Names in capitals can need many tokens, but not in small letters, where random ones need one for every 2.2 at most.
+NAME_CHARS_PER_TOKEN = 2.25
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE | re.ASCII)
@@ -49,13 +51,15 @@ def known_forms(text: str) -> list[Span]:
     return spans
 
 
-def is_identifier(candidate: str) -> bool:
-    """Digests, UUIDs, numbers and names: random-looking but no secrets."""
+def is_identifier(candidate: str, count_tokens: Callable[[str], int]) -> bool:
+    """Digests, UUIDs, numbers, names made of words and single letters parted
+    by signs: random-looking but no secrets."""
     if DIGEST.fullmatch(candidate) and len(candidate) in DIGEST_LENGTHS or UUID.fullmatch(candidate):
         return True
-    digits = sum(map(str.isdigit, candidate))
-    turns = sum(a.islower() and b.isupper() for a, b in zip(candidate, candidate[1:], strict=False))
-    return not any(map(str.isalpha, candidate)) or not digits and turns < 4
+    letters = sum(map(str.isalpha, candidate))
+    if not letters or any(map(str.isdigit, candidate)):
+        return not letters
+    return 4 * letters < 3 * len(candidate) or len(candidate) > NAME_CHARS_PER_TOKEN * count_tokens(candidate.lower())
 
 
 def token_inefficient(text: str, count_tokens: Callable[[str], int]) -> list[Span]:
@@ -64,8 +68,8 @@ def token_inefficient(text: str, count_tokens: Callable[[str], int]) -> list[Spa
         (m.start(), 3, m.end())
         for m in RANDOM.finditer(text)
         if m.end() - m.start() >= MIN_RANDOM
-        and not is_identifier(m[0])
         and len(m[0]) <= MAX_CHARS_PER_TOKEN * count_tokens(m[0])
+        and not is_identifier(m[0], count_tokens)
     ]
 
 

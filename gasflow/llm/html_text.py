@@ -78,12 +78,22 @@ class Page:
                 if m[1]:
                     self.close(name)
                 elif name in RAW:
-                    end = re.compile(f"</{name}\\b[^>]*>", re.IGNORECASE).search(source, at)
-                    at = end.end() if end else size
+                    if name != "svg" or not m[3].endswith("/"):
+                        end = self.raw_end(name).search(source, at)
+                        at = end.end() if end else size
                     self.block += name not in INLINE
                 else:
                     self.start(name, m[3])
 
+    def raw_end(self, name: str) -> re.Pattern:
+        """What ends an element of RAW: its closing tag. An option may lack
+        that and then ends before the next one or where an open element closes."""
+        end = f"</{name}\\b[^>]*>"
+        if name == "option":
+            around = "|".join({re.escape(above) for above, _ in self.open})
+            end += f"|(?=<(?:option|optgroup)\\b|</(?:{around})\\b)"
+        return re.compile(end, re.IGNORECASE)
+
     def text(self, text: str) -> None:
         if not text or text.isspace() and not self.pieces:
             return

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ LEARNED_ROLE = "assistant"
 CONTROL, ESCAPED = r"<(\\*)\|", r"<\\\1|"
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
-FORMATTED = "conv_id long, part int, text string, loss_starts array<int>, loss_ends array<int>"
+FORMATTED = "conv_id long, part long, text string, loss_starts array<int>, loss_ends array<int>"
 AUDIT = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -84,19 +85,20 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     """Training text of each conversation, its turns in order of ``turn``
     (ties: role, then text), from columns conv_id, turn, role and text.
 
-    A long conversation comes in several parts, each of whole turns, so no
-    task ever holds one completely. ``loss_starts`` and ``loss_ends`` are the
+    A long conversation comes in several parts, each of whole turns, and many
+    tasks share it. ``part`` grows in order of the turns, with gaps. ``loss_starts`` and ``loss_ends`` are the
     code points of the assistant's texts in a part. Null roles and texts count
     as empty; repeated rows are repeated turns; other columns are ignored.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, part = None, 0
+        first = TaskContext.get().partitionId() << 32  # tasks are in order of their turns
+        last, part = None, first
         for batch in chunks(batches, "text"):
             conv = batch["conv_id"].to_numpy(zero_copy_only=False)
             groups = np.flatnonzero(np.append(True, conv[1:] != conv[:-1]))
-            parts = np.zeros(len(groups), np.int32)
-            part = part + 1 if conv[0] == last else 0
+            parts = np.full(len(groups), first)
+            part = part + 1 if conv[0] == last else first
             parts[0] = part
             last, part = conv[-1], int(parts[-1])
             text, starts, ends = assemble(batch["role"], batch["text"], groups)
@@ -113,7 +115,9 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     turns = conversations.select(F.col("conv_id").cast("long"), "turn", text("role"), text("text"))
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    # The start of a text is enough to deal out turns, and keeps the sampled bounds small.
+    dealt = turns.repartitionByRange("conv_id", "turn", "role", F.substring("text", 1, 64))
+    ordered = dealt.sortWithinPartitions("conv_id", "turn", "role", "text")
     return ordered.drop("turn").mapInArrow(rows, FORMATTED)
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasflow.llm import decontaminate, html_text, language, near_duplicates, packing, quality, repeats, secrets
+from gasflow.llm import decontaminate, divergence, html_text, language, near_duplicates, packing, quality, repeats, secrets
 from gasflow.tables import read_table
 
 
@@ -61,3 +61,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     a digest of what stays."""
     rest = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the
+    words that are typical of each source."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasflow.llm import decontaminate, divergence, html_text, language, near_duplicates, packing, quality, repeats, secrets
+from gasflow.llm import decontaminate, divergence, html_text, language, near_duplicates, packing, private_data, quality, repeats, secrets
 from gasflow.tables import read_table
 
 
@@ -67,3 +67,11 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the
     words that are typical of each source."""
     return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document: its number by known form, a
+    digest of the known ones, and all spans."""
+    found = private_data.scan(read_table(spark, folder, "documents"))
+    counts = [f"n_{kind}" for kind in private_data.KNOWN]
+    return found.select("doc_id", *counts, F.sha2("known_spans", 256).alias("base_sha256"), "spans", "n_added")

@@ -11,7 +11,7 @@ overwrite of the touched (site, month) partitions -> missing reports -> marks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,7 +27,7 @@ from gasflow.operators.product import merge_overlap, missing_report
 from gasflow.operators.readings import dedup_readings, local_readings
 from gasflow.operators.sites import enabled_product_columns, quarantined_readings
 from gasflow.session import broadcast_if_small, cut_lineage
-from gasflow.sources import store
+from gasflow.sources import files, store
 from gasflow.sources.raw import load_raw_readings, parsed_lines, readings_from, rejects_from
 
 
@@ -114,11 +114,13 @@ class L0Paths:
 
 
 def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, mode: str = "overwrite",
-           skip: Iterable[int] = ()) -> DataFrame:
+           skip: Iterable[int] = (), include: str | Sequence[str] | None = None,
+           exclude: str | None = None) -> DataFrame:
     """Parse the lines once (materialised in the checkpoint folder), store
     accepted readings by site and UTC date and rejected lines in quarantine,
     and return the accepted readings. Line numbers in ``skip`` are ignored in
-    every file.
+    every file; ``include`` and ``exclude`` choose files by keywords in their
+    paths.
 
     Landed copies of a line are dropped first, by a hash aggregate over the
     whole raw row: it combines copies map-side and spreads what is left by
@@ -126,7 +128,7 @@ def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, mode: str
     share of all rows) never reaches one task, and the (site, day) and
     (site, minute) exchanges after it only see distinct lines.
     """
-    parsed = parsed_lines(log_lines, skip=skip).withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
+    parsed = parsed_lines(log_lines, include, exclude, skip).withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
     parsed = cut_lineage(parsed)
     readings = readings_from(parsed)
     (
@@ -149,16 +151,27 @@ def publish(frames: L0Frames, paths: L0Paths, product: DataFrame | None = None)
 
 
 def build_l0(spark: SparkSession, log_lines: DataFrame, sites: DataFrame, site_variables: DataFrame,
-             root: str, skip: Iterable[int] = ()) -> DataFrame:
+             root: str, skip: Iterable[int] = (), include: str | Sequence[str] | None = None,
+             exclude: str | None = None) -> DataFrame:
     """Fresh L0 build over all landed lines, writing below ``root``. Line
-    numbers in ``skip``, such as a preamble, are ignored in every file."""
+    numbers in ``skip``, such as a preamble, are ignored in every file;
+    ``include`` and ``exclude`` choose files by keywords in their paths."""
     paths = L0Paths(root)
-    readings = ingest(spark, log_lines, paths, skip=skip)
+    readings = ingest(spark, log_lines, paths, skip=skip, include=include, exclude=exclude)
     quarantined_readings(readings, sites).write.mode("overwrite").parquet(paths.quarantine_sites)
     frames = L0Frames(readings, sites, site_variables)
     return publish(frames, paths)
 
 
+def build_l0_from_folder(spark: SparkSession, folder: str, sites: DataFrame, site_variables: DataFrame, root: str,
+                         skip: Iterable[int] = (), include: str | Sequence[str] | None = None,
+                         exclude: str | None = None) -> DataFrame:
+    """Fresh L0 build over the raw files in a folder, writing below ``root``.
+    Keywords choose files by their path inside the folder."""
+    files.store_lines(spark, folder, f"{root}/lines", include, exclude)
+    return build_l0(spark, files.stored_lines(spark, f"{root}/lines"), sites, site_variables, root, skip)
+
+
 def merge_batch(new_product: DataFrame, stored: DataFrame, marks: DataFrame, oldest: DataFrame) -> DataFrame:
     """Rows of every site-month a new batch touches.
 

@@ -60,10 +60,24 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in sorted(row, key=lambda v: isinstance(v, float)))
 
 
-def _neighbours(a: float, b: float) -> bool:
-    """Rounded values one unit of their last decimal apart: both sides of a tie."""
-    digits = max(len(repr(v).partition(".")[2]) for v in (a, b))
-    return digits <= 4 and abs(a - b) < 1.01 * 10**-digits
+def _on_tie(a, b, exact: list) -> bool:
+    """``a`` and ``b`` are the two sides of a rounding tie: one of the values
+    before rounding lies halfway between them."""
+    return isinstance(a, float) and isinstance(b, float) and any(
+        isinstance(v, float) and abs(v - (a + b) / 2) <= 1e-9 for v in exact
+    )
+
+
+def _without_rounding(con, sql: str) -> list[list[tuple]]:
+    """The rows of the reference before they were rounded: before any rounding,
+    and before that of merged means alone."""
+    con.execute("CREATE OR REPLACE MACRO unrounded(x, places) AS x")
+    variants = {sql.replace(name, name.replace("round_even", "unrounded")) for name in ("round_even(", "round_even(avg(")}
+    return [_ordered(_arrow_rows(con.sql(v).to_arrow_table())) for v in variants - {sql}]
+
+
+def _ordered(rows: list[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda r: _key(tuple(_norm(v) for v in r)))
 
 
 def _close(a, b, tol: float) -> bool:
@@ -74,13 +88,12 @@ def _close(a, b, tol: float) -> bool:
     return _norm(a) == _norm(b)
 
 
-def mismatches(spark_df, folder: str, sql: str, tol: float = 1e-9, limit: int = 10,
-               rounded_means: bool = False) -> list[str]:
+def mismatches(spark_df, folder: str, sql: str, tol: float = 1e-9, limit: int = 10) -> list[str]:
     """Differences between the Spark rows and the SQL rows, compared as
     multisets after ordering both on every column (empty when equal).
 
-    ``rounded_means``: a mean on a rounding tie may go either way, as the order
-    in which doubles are summed decides its last bit."""
+    A value on a rounding tie may go either way, as the order in which doubles
+    are summed decides its last bit."""
     con = _connect(folder)
     ref_table = con.sql(sql).to_arrow_table()
     cols = ref_table.column_names
@@ -92,11 +105,12 @@ def mismatches(spark_df, folder: str, sql: str, tol: float = 1e-9, limit: int =
     problems = []
     if len(got) != len(ref):
         problems.append(f"row count {len(got)} != {len(ref)}")
-    ordered_got = sorted(got, key=lambda r: _key(tuple(_norm(v) for v in r)))
-    ordered_ref = sorted(ref, key=lambda r: _key(tuple(_norm(v) for v in r)))
-    for g, r in zip(ordered_got, ordered_ref):
-        if not all(_close(a, b, tol) or rounded_means and isinstance(a, float) and isinstance(b, float) and _neighbours(a, b)
-                   for a, b in zip(g, r)):
+    exact = None
+    for k, (g, r) in enumerate(zip(_ordered(got), _ordered(ref))):
+        apart = [c for c, (a, b) in enumerate(zip(g, r)) if not _close(a, b, tol)]
+        if apart and exact is None:
+            exact = _without_rounding(con, sql)
+        if not all(_on_tie(g[c], r[c], [rows[k][c] for rows in exact if len(rows) == len(ref)]) for c in apart):
             problems.append(f"spark {g} != sql {r}")
             if len(problems) >= limit:
                 break

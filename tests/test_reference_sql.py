@@ -27,8 +27,6 @@ REFERENCE = {
     resample_sql: ["precision_profile", "resample_mean", "coverage_gate", "round_to_precision", "hourly_means",
                    "build_l1", "l1_missing_report", "l1_catch_up"],
 }
-# Jobs that round the means of stored values, which often lie on a tie.
-ROUNDED_MEANS = {"round_to_precision", "hourly_means", "build_l1", "l1_catch_up", "append_product", "incremental_publish"}
 CASES = [(module, name) for module, names in REFERENCE.items() for name in names]
 
 
@@ -38,8 +36,7 @@ def test_job_matches_reference_sql(spark, data_root, folder_name, module, name):
     folder = os.path.join(data_root, folder_name)
     if not os.path.isdir(folder):
         folder = os.path.join(os.path.dirname(data_root.rstrip("/")), folder_name)
-    problems = mismatches(getattr(jobs, name)(spark, folder), folder, getattr(module, name.upper()),
-                          rounded_means=name in ROUNDED_MEANS)
+    problems = mismatches(getattr(jobs, name)(spark, folder), folder, getattr(module, name.upper()))
     assert not problems, problems
 
 
@@ -48,3 +45,12 @@ def test_quarantine_keys_and_reasons(spark, data_root, folder_name):
     folder = os.path.join(data_root, folder_name)
     problems = mismatches(jobs.rejects_quarantine(spark, folder), folder, raw_sql.REJECTS_QUARANTINE_KEYS)
     assert not problems, problems
+
+
+@pytest.mark.parametrize("change,accepted", [(0.0001, True), (-0.0001, False), (0.0002, False)])
+def test_only_ties_may_round_either_way(spark, smallest, change, accepted):
+    tie = "SELECT 'a' AS site, round_even(395.15345 * 10000, 0) / 10000 AS mean UNION ALL SELECT 'b', round_even(1.23 * 10000, 0) / 10000"
+    rows = spark.createDataFrame([("a", 395.1534 + change), ("b", 1.23)], "site string, mean double")
+    assert (mismatches(rows, smallest, tie) == []) == accepted
+    off = spark.createDataFrame([("a", 395.1534), ("b", 1.23 + change)], "site string, mean double")
+    assert mismatches(off, smallest, tie)

@@ -11,6 +11,8 @@ their landed copies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,10 +56,10 @@ def by_site_minute(local: DataFrame) -> DataFrame:
     return local.withColumn("minute", floor_minutes(F.col("ts_local"), 1)).repartition("site", "minute")
 
 
-def first_per_instant(local: DataFrame) -> DataFrame:
+def first_per_instant(local: DataFrame, by: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Local readings with ``_rank`` 1 for the reading kept at each site and
-    local instant (least file_path, then line_no, then received_at)."""
-    order = Window.partitionBy("site", "minute", "ts_local").orderBy(*FILE_ORDER)
+    local instant (by default least file_path, then line_no, then received_at)."""
+    order = Window.partitionBy("site", "minute", "ts_local").orderBy(*by)
     return by_site_minute(local).withColumn("_rank", F.row_number().over(order))
 
 

@@ -2,39 +2,39 @@
 
 Files land under ``<landing>/<arrival>/<file_path>``, where ``<arrival>`` is
 the landing time written ``yyyyMMdd-HHmmss-ffffff``; the file source picks
-each file up once (``binaryFile``, one micro-batch per file in arrival order)
-and the checkpoint makes every query resume after a stop without loss or
-repeats.
-
-Because each file arrives whole, its header travels with its lines and the
-parse needs no join, so the stateful parts are Spark's own:
-
-* ``minute_stats_stream``: event-time watermark on UTC sample time, one-minute
-  tumbling windows, append mode (each closed minute emitted once). Readings
-  of an open minute are kept in state and the first copy of each instant is
-  chosen when the minute closes.
-* ``dedup_stream``: watermark plus an aggregation keyed by (site, instant)
-  whose state the watermark bounds; update mode.
+each file up once (``binaryFile``, in arrival order) and the checkpoint makes
+every query resume after a stop without loss or repeats. Each file arrives
+whole, so its header travels with its lines and the parse needs no join.
+
+* ``minute_stats_query``: one-minute statistics with bounded lateness, each
+  minute emitted once when it closes.
+* ``dedup_query``: the first reading of each site and instant, emitted at once,
+  with the same bound.
 * ``rejects_stream``: stateless, to the exactly-once parquet file sink.
-* ``publish_stream``: ``foreachBatch`` that recomputes every site-month a
+* ``publish_query``: ``foreachBatch`` that recomputes every site-month a
   batch touches from all readings received so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from gasflow.config import GASES, PRODUCT_COLUMNS
-from gasflow.functions import floor_minutes, month_key, round_fixed
-from gasflow.operators.readings import mask_by_species, to_site_time
+from gasflow.functions import month_key
+from gasflow.operators.minutes import minute_gate, minute_stats, round_product
+from gasflow.operators.readings import to_site_time
 from gasflow.operators.sites import attach_site, broadcast_if_small
 from gasflow.plans import l0 as l0_plan
 from gasflow.session import cut_lineage
 from gasflow.sources import store
 from gasflow.sources.raw import parsed_files, readings_from, rejects_from
+from gasflow.streaming.timely import StreamState, TimelyReadings, minute_end, timely_readings
 
 ARRIVAL_FORMAT = "yyyyMMdd-HHmmss-SSSSSS"
 BINARY_FILE_SCHEMA = StructType([
@@ -43,10 +43,10 @@ BINARY_FILE_SCHEMA = StructType([
     StructField("length", LongType()),
     StructField("content", BinaryType()),
 ])
-DEFAULT_LATENESS = "2 hours"
+DEFAULT_LATENESS = dt.timedelta(hours=2)
 
 
-def landed_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def landed_files(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     """Stream of whole landed files: site, file_path, received_at, content."""
     files = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
@@ -76,74 +76,6 @@ def _quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
 
 
-def local_stream_readings(files: DataFrame, sites: DataFrame) -> DataFrame:
-    """Accepted readings of usable sites, masked, with local time and the
-    UTC sample time as a zoned timestamp for the watermark."""
-    readings = readings_from(parsed_files(files))
-    local = to_site_time(mask_by_species(attach_site(readings, sites)))
-    return local.withColumn("event_time", F.col("ts").cast("timestamp"))
-
-
-def _stat(values: Column, name: str, min_count: int) -> list[Column]:
-    """Gated mean and sample SD of an array of doubles, rounded to four places."""
-    n = F.size(values)
-    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-    mean = total / n
-    squares = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + (v - mean) * (v - mean))
-    sd = F.when(n >= 2, F.sqrt(squares / (n - 1)))
-    ok = n >= min_count
-    return [round_fixed(F.when(ok, mean)).alias(f"{name}_Avg"), round_fixed(F.when(ok, sd)).alias(f"{name}_SD")]
-
-
-def _field_of(name: str):
-    def pick(x: Column) -> Column:
-        return x[name]
-    return pick
-
-
-def minute_stats_stream(readings: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Gated one-minute statistics of kept readings per site, emitted once
-    per closed minute (append mode). Minutes are UTC windows shifted to site
-    time (offsets are whole half hours, so the boundaries coincide)."""
-    sample = F.struct(
-        F.col("ts_local"), F.col("received_at"), F.col("file_path"), F.col("line_no"),
-        *[F.col(g.raw) for g in GASES],
-    )
-    windows = (
-        readings.withWatermark("event_time", lateness)
-        .groupBy("site", F.window("event_time", "1 minute"))
-        .agg(F.collect_list(sample).alias("_samples"), F.max("utc_offset").alias("_offset"))
-    )
-    ordered = F.array_sort("_samples")
-    first_copies = F.filter(ordered, lambda x, i: (i == 0) | (x["ts_local"] != F.get(ordered, i - 1)["ts_local"]))
-    kept = windows.select("site", first_copies.alias("_kept"))
-    cols = []
-    for gas in GASES:
-        values = F.filter(F.transform("_kept", _field_of(gas.raw)), lambda v: v.isNotNull())
-        cols += _stat(values, gas.name, gas.min_count)
-    minute = floor_minutes(F.element_at("_kept", 1)["ts_local"], 1)
-    return kept.select("site", minute.alias("ts"), *cols)
-
-
-def dedup_stream(readings: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Per site and instant, the first reading: earliest arrival, then least
-    file_path and line_no. State for instants behind the watermark is
-    dropped, and so are readings arriving behind it."""
-    first = F.min(F.struct(
-        "received_at", "file_path", "line_no", "ts_local", *[g.raw for g in GASES], "MPVPosition"
-    ))
-    return readings.withWatermark("event_time", lateness).groupBy("site", "event_time").agg(first.alias("r"))
-
-
-def dedup_rows(updates: DataFrame) -> DataFrame:
-    """The final reading per site and instant from the update-mode output."""
-    best = updates.groupBy("site", "event_time").agg(F.min("r").alias("r"))
-    return best.select(
-        "site", F.col("r.ts_local").alias("ts"), "r.file_path", "r.line_no", "r.received_at",
-        *[F.col(f"r.{g.raw}").alias(g.raw) for g in GASES], F.col("r.MPVPosition").alias("MPVPosition"),
-    )
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with an available-now trigger."""
     query.awaitTermination()
@@ -162,28 +94,52 @@ def rejects_stream(spark: SparkSession, landing: str, output: str, checkpoint: s
     )
 
 
-def minute_stats_query(spark: SparkSession, landing: str, sites: DataFrame, output: str,
-                       checkpoint: str, lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    stats = minute_stats_stream(local_stream_readings(landed_files(spark, landing), sites), lateness)
+def _timely_query(spark: SparkSession, landing: str, sites: DataFrame, output: str, checkpoint: str,
+                  lateness: dt.timedelta, files_per_batch: int,
+                  finished: Callable[[TimelyReadings], DataFrame]) -> StreamingQuery:
+    """Appends what ``finished`` gives of each micro-batch to ``output``, in a
+    folder of its own that a repeated batch writes anew. The state lies in the
+    query's checkpoint folder."""
+    state = StreamState(f"{checkpoint}/timely")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        timely = timely_readings(readings_from(parsed_files(batch)), epoch, sites, state, lateness)
+        finished(timely).write.mode("overwrite").parquet(f"{output}/epoch={epoch}")
+
     return (
-        stats.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start(output)
+        landed_files(spark, landing, files_per_batch).writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
+def minute_stats_query(spark: SparkSession, landing: str, sites: DataFrame, output: str, checkpoint: str,
+                       lateness: dt.timedelta = DEFAULT_LATENESS, files_per_batch: int = 256) -> StreamingQuery:
+    """Gated one-minute statistics per site. A minute is written once, as soon
+    as ``lateness`` has passed since its end; open minutes are carried on."""
+
+    def closed_minutes(timely: TimelyReadings) -> DataFrame:
+        end = minute_end(F.col("minute"), F.col("utc_offset"))
+        closed = timely.kept.where(end <= F.lit(timely.closed) if timely.closed else F.lit(False))
+        if timely.closed_before:
+            closed = closed.where(end > F.lit(timely.closed_before))
+        return round_product(minute_gate(minute_stats(closed))).drop("Height", "MPVPosition")
+
+    return _timely_query(spark, landing, sites, output, checkpoint, lateness, files_per_batch, closed_minutes)
+
+
 def dedup_query(spark: SparkSession, landing: str, sites: DataFrame, output: str, checkpoint: str,
-                lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Update-mode dedup; each micro-batch's updates are written to their own
-    epoch folder (rewritten if the epoch is replayed after a restart)."""
-    updates = dedup_stream(local_stream_readings(landed_files(spark, landing), sites), lateness)
+                lateness: dt.timedelta = DEFAULT_LATENESS, files_per_batch: int = 256) -> StreamingQuery:
+    """Per site and instant, the first reading: earliest arrival, then least
+    file_path and line_no. It is written at once, as no later arrival can
+    replace it; only instants within ``lateness`` are remembered."""
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch}")
+    def first_readings(timely: TimelyReadings) -> DataFrame:
+        return timely.kept.where("fresh").select(
+            "site", F.col("ts_local").alias("ts"), "file_path", "line_no", "received_at",
+            *[gas.raw for gas in GASES], "MPVPosition",
+        )
 
-    return (
-        updates.writeStream.outputMode("update").foreachBatch(write)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    return _timely_query(spark, landing, sites, output, checkpoint, lateness, files_per_batch, first_readings)
 
 
 def publish_batch(batch_files: DataFrame, epoch: int, sites: DataFrame, site_variables: DataFrame,

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from gasflow.operators import minutes
@@ -46,13 +47,16 @@ def _land(root: str, batch, stamp: int) -> None:
     os.utime(path, (stamp, stamp))
 
 
-def _run(spark, start):
+def _run(spark, start, files=None, waves=2):
+    """Land the files in waves and run the stream after each."""
     root = tempfile.mkdtemp(prefix="gasflow-landing-")
     landing = os.path.join(root, "landing")
     os.makedirs(landing)
-    for i, batch in enumerate(_files()):
+    files = files or _files()
+    for i, batch in enumerate(files):
         _land(landing, batch, 1_700_000_000 + i)
-        streams.run_available(start(landing, root))
+        if (i + 1) % -(-len(files) // waves) == 0 or i + 1 == len(files):
+            streams.run_available(start(landing, root))
     return root
 
 
@@ -79,7 +83,7 @@ def test_stream_dedup_keeps_earliest_arrival(spark):
         return streams.dedup_query(spark, landing, config, f"{root}/out", f"{root}/checkpoint")
 
     root = _run(spark, start)
-    kept = streams.dedup_rows(spark.read.parquet(f"{root}/out"))
+    kept = spark.read.parquet(f"{root}/out")
     first = kept.where(F.col("ts") == FIRST).collect()
     assert len(first) == 1 and first[0]["CO2_dry"] == 400.0
     assert kept.count() == 90
@@ -111,3 +115,42 @@ def test_stream_rejects_and_publish(spark):
     assert product.count() == 13 * 60 + 1
     row = product.where(F.col("ts") == dt.datetime(2019, 9, 1, 9, 0)).collect()[0]
     assert (row["CO2_Avg"], row["CO_Avg"], row["CH4_Avg"]) == (401.45, 0.1, None)
+
+
+def _late_files():
+    """Made-up arrivals of two sites; the third and fifth bring late readings."""
+    day = dt.datetime(2019, 9, 1)
+    clock = lambda text: dt.datetime.combine(day, dt.time.fromisoformat(text))
+    line = lambda at, value: f"2019-09-01  {at}  2  {value}  1.9  0.1  1"
+    minute = lambda at, value: samples("2019-09-01", clock(at), 2, [value] * 35, "CO2")
+    contents = [
+        ("east", minute("10:59:00", 400.0) + minute("11:00:00", 401.0)[:20]),
+        ("gone", [line("13:00:30.000", 500.0)]),
+        ("east", [line("11:00:05.000", 900.0), line("11:00:29.999", 901.0), line("11:00:30.000", 402.0), line("11:00:31.000", 403.0)]),
+        ("east", minute("13:05:00", 405.0)),
+        ("east", [line("11:05:16.999", 902.0), line("11:05:17.000", 404.0), line("13:05:00.000", 903.0)]),
+        ("east", minute("15:10:00", 406.0)),
+    ]
+    arrivals = [day + dt.timedelta(hours=16, minutes=k) for k in range(len(contents))]
+    return [(at, log_file(code, f"F{k}.dat", [HEADER, *lines], at)) for k, (at, (code, lines)) in enumerate(zip(arrivals, contents))]
+
+
+@pytest.mark.parametrize("files_per_batch,waves", [(1, 1), (256, 1), (2, 3)])
+def test_lateness_is_judged_by_arrival(spark, files_per_batch, waves):
+    config = sites(spark, [site("east", 10.0, -5.5)])  # "gone" has no configuration
+
+    def dedup(landing, root):
+        return streams.dedup_query(spark, landing, config, f"{root}/out", f"{root}/checkpoint", files_per_batch=files_per_batch)
+
+    kept = spark.read.parquet(f"{_run(spark, dedup, _late_files(), waves)}/out").collect()
+    assert len(kept) == len({r["ts"] for r in kept}) == 35 + 20 + 2 + 35 + 1 + 35
+    assert sorted({r["CO2_dry"] for r in kept}) == [400.0, 401.0, 402.0, 403.0, 404.0, 405.0, 406.0]
+
+    def stats(landing, root):
+        return streams.minute_stats_query(spark, landing, config, f"{root}/out", f"{root}/checkpoint", files_per_batch=files_per_batch)
+
+    found = spark.read.parquet(f"{_run(spark, stats, _late_files(), waves)}/out").select("ts", "CO2_Avg").collect()
+    local = lambda hour, minute: dt.datetime(2019, 9, 1, hour, minute) - dt.timedelta(hours=5.5)
+    assert sorted(map(tuple, found), key=str) == [
+        (local(10, 59), 400.0), (local(11, 0), None), (local(11, 5), None), (local(13, 5), 405.0)
+    ]

@@ -47,10 +47,10 @@ def reading_bounds(kept: DataFrame) -> DataFrame:
     return kept.groupBy("site").agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
 
 
-def minute_grid(kept: DataFrame) -> DataFrame:
-    """Per site with readings: every minute from 00:00 on the first of the
-    oldest reading's month to the minute holding the newest reading."""
-    bounds = reading_bounds(kept).select(
+def minute_grid(bounds: DataFrame) -> DataFrame:
+    """Per site with readings (site, oldest, newest): every minute from 00:00 on
+    the first of the oldest reading's month to the minute holding the newest."""
+    bounds = bounds.select(
         "site", month_start(F.col("oldest")).alias("start"), floor_minutes(F.col("newest"), 1).alias("end")
     )
     return time_axis(bounds, 1)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasflow.config import GASES, PRODUCT_COLUMNS
 from gasflow.functions import round_fixed
 
 
-def minute_stats(kept: DataFrame) -> DataFrame:
+def minute_stats(kept: DataFrame, *more: Column) -> DataFrame:
     """Per site and local minute with readings: mean, sample SD and valid
     count of each gas, the site's height and the mean valve position.
 
     ``kept`` is ``dedup_readings`` output, already partitioned by (site,
     minute), so this aggregate adds no exchange. All aggregates are fused
-    into one pass.
+    into one pass, ``more`` ones included.
     """
     aggs = []
     for gas in GASES:
@@ -25,9 +25,10 @@ def minute_stats(kept: DataFrame) -> DataFrame:
             F.count(gas.raw).alias(f"{gas.name}_n"),
         ]
     aggs += [F.max("height").alias("Height"), F.avg(F.col("MPVPosition")).alias("MPVPosition")]
-    stats = kept.groupBy("site", "minute").agg(*aggs)
+    stats = kept.groupBy("site", "minute").agg(*aggs, *more)
     order = ["site", "ts"] + [f"{g.name}_{s}" for g in GASES for s in ("mean", "sd", "n")] + ["Height", "MPVPosition"]
-    return stats.withColumnRenamed("minute", "ts").select(*order)
+    named = stats.withColumnRenamed("minute", "ts")
+    return named.select(*order, *[c for c in named.columns if c not in order])
 
 
 def minute_gate(stats: DataFrame, min_counts: dict[str, int] | None = None) -> DataFrame:

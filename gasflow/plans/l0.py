@@ -11,6 +11,7 @@ overwrite of the touched (site, month) partitions -> missing reports -> marks.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,7 +27,7 @@ from gasflow.operators.minutes import minute_gate, minute_stats
 from gasflow.operators.product import merge_overlap, missing_report
 from gasflow.operators.readings import dedup_readings, local_readings
 from gasflow.operators.sites import enabled_product_columns, quarantined_readings
-from gasflow.session import broadcast_if_small, cut_lineage
+from gasflow.session import broadcast_if_small, cut_lineage, path_exists
 from gasflow.sources import files, store
 from gasflow.sources.raw import load_raw_readings, parsed_lines, readings_from, rejects_from
 
@@ -66,11 +67,22 @@ class L0Frames:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return minute_grid(self.kept)
+        return minute_grid(reading_bounds(self.kept))
+
+    @cached_property
+    def minutes(self) -> DataFrame:
+        """Minute statistics with each minute's first and last reading, written
+        once: the grid's bounds and its values both come from these few rows."""
+        return cut_lineage(minute_stats(self.kept, F.min("ts").alias("oldest"), F.max("ts").alias("newest")))
+
+    @cached_property
+    def bounds(self) -> DataFrame:
+        """Each site's oldest and newest reading."""
+        return self.minutes.groupBy("site").agg(F.min("oldest").alias("oldest"), F.max("newest").alias("newest"))
 
     @cached_property
     def filled(self) -> DataFrame:
-        return fill_grid(self.grid, self.gated)
+        return fill_grid(minute_grid(self.bounds), minute_gate(self.minutes))
 
     @cached_property
     def product(self) -> DataFrame:
@@ -112,15 +124,19 @@ class L0Paths:
     def progress(self) -> str:
         return f"{self.root}/progress"
 
+    def merged(self, batch: str) -> str:
+        """The months that a batch touches, as they are to be published."""
+        return f"{self.root}/merged/{batch}"
 
-def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, mode: str = "overwrite",
+
+def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, batch: str = "all",
            skip: Iterable[int] = (), include: str | Sequence[str] | None = None,
            exclude: str | None = None) -> DataFrame:
     """Parse the lines once (materialised in the checkpoint folder), store
     accepted readings by site and UTC date and rejected lines in quarantine,
     and return the accepted readings. Line numbers in ``skip`` are ignored in
     every file; ``include`` and ``exclude`` choose files by keywords in their
-    paths.
+    paths. A batch that comes again replaces its own rows.
 
     Landed copies of a line are dropped first, by a hash aggregate over the
     whole raw row: it combines copies map-side and spreads what is left by
@@ -131,23 +147,19 @@ def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, mode: str
     parsed = parsed_lines(log_lines, include, exclude, skip).withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
     parsed = cut_lineage(parsed)
     readings = readings_from(parsed)
-    (
-        readings.withColumn("day", day_of(F.col("ts"))).repartition("site", "day")
-        .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("site", "day")
-        .parquet(paths.readings)
-    )
-    rejects_from(parsed).write.mode(mode).parquet(paths.quarantine)
+    days = readings.withColumn("day", day_of(F.col("ts"))).repartition("site", "day")
+    store.write_batch(days, paths.readings, batch, ("site", "day"))
+    store.write_batch(rejects_from(parsed), paths.quarantine, batch)
     return readings
 
 
-def publish(frames: L0Frames, paths: L0Paths, product: DataFrame | None = None) -> DataFrame:
+def publish(product: DataFrame, paths: L0Paths, batch: str | None = None) -> None:
     """Write product partitions, then their missing reports, then append one
-    mark per written site-month. Returns the written partitions' rows."""
-    product = cut_lineage(frames.product if product is None else product)
+    mark per written site-month. ``product`` must be a stored table, as it is
+    read several times."""
     store.write_product(product, paths.product)
     store.write_report(missing_report(product), paths.reports)
-    store.append_progress(month_marks(product, "L0"), paths.progress)
-    return product
+    store.append_progress(month_marks(product, "L0"), paths.progress, batch)
 
 
 def build_l0(spark: SparkSession, log_lines: DataFrame, sites: DataFrame, site_variables: DataFrame,
@@ -158,9 +170,10 @@ def build_l0(spark: SparkSession, log_lines: DataFrame, sites: DataFrame, site_v
     ``include`` and ``exclude`` choose files by keywords in their paths."""
     paths = L0Paths(root)
     readings = ingest(spark, log_lines, paths, skip=skip, include=include, exclude=exclude)
-    quarantined_readings(readings, sites).write.mode("overwrite").parquet(paths.quarantine_sites)
-    frames = L0Frames(readings, sites, site_variables)
-    return publish(frames, paths)
+    store.write_batch(quarantined_readings(readings, sites), paths.quarantine_sites, "all")
+    product = cut_lineage(L0Frames(readings, sites, site_variables).product)
+    publish(product, paths)
+    return product
 
 
 def build_l0_from_folder(spark: SparkSession, folder: str, sites: DataFrame, site_variables: DataFrame, root: str,
@@ -200,19 +213,29 @@ def merge_batch(new_product: DataFrame, stored: DataFrame, marks: DataFrame, old
 
 
 def incremental_publish(spark: SparkSession, log_lines: DataFrame, sites: DataFrame, site_variables: DataFrame,
-                        paths: L0Paths) -> DataFrame:
+                        paths: L0Paths, batch: str | None = None) -> DataFrame:
     """Publish a batch of landed lines into the store at ``paths``: parse and
     quarantine the batch, build its product, merge it into the months it
     touches, overwrite only those partitions, refresh their reports, then
-    append their marks. Returns the touched months' rows."""
-    batch = ingest(spark, log_lines, paths, mode="append")
-    quarantined_readings(batch, sites).write.mode("append").parquet(paths.quarantine_sites)
-    frames = L0Frames(batch, sites, site_variables)
-    marks = current_marks(store.read_progress(spark, paths.progress), "L0")
-    oldest = reading_bounds(frames.kept).select("site", "oldest")
-    stored = store.read_product_store(spark, paths.product)
-    merged = merge_batch(frames.product, stored, marks, oldest)
-    return publish(frames, paths, merged)
+    append their marks. Returns the touched months' rows.
+
+    A run that was stopped can be repeated under the same ``batch`` name and
+    ends like an unbroken one: the merged months are written aside before the
+    store changes, and a repeated run publishes them instead of merging again.
+    """
+    batch = batch or uuid.uuid4().hex
+    merged = paths.merged(batch)
+    if not path_exists(spark, f"{merged}/_SUCCESS"):
+        readings = ingest(spark, log_lines, paths, batch)
+        store.write_batch(quarantined_readings(readings, sites), paths.quarantine_sites, batch)
+        frames = L0Frames(readings, sites, site_variables)
+        marks = current_marks(store.read_progress(spark, paths.progress), "L0")
+        stored = store.read_product_store(spark, paths.product)
+        rows = merge_batch(cut_lineage(frames.product), stored, marks, frames.bounds.select("site", "oldest"))
+        rows.write.mode("overwrite").parquet(merged)
+    product = spark.read.schema(store.PRODUCT_SCHEMA).parquet(merged).select("site", "ts", *PRODUCT_COLUMNS)
+    publish(product, paths, batch)
+    return product
 
 
 def fill_gaps(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -262,14 +285,14 @@ def replay_incremental(spark: SparkSession, log_lines: DataFrame, sites: DataFra
     """Publish the landed lines batch by batch, one batch per UTC date of
     arrival in ascending order, each run seeing the store and marks the
     previous one left. After each batch one write records it as finished
-    together with the months it touched, so a rerun after a stop resumes at
-    the first unfinished batch. Returns the final store rows of every month
+    together with the months it touched, so a rerun after a stop, wherever in a
+    batch it came, resumes at the first unfinished batch. Returns the final store rows of every month
     touched by a batch."""
     done_path = f"{paths.root}/batches_done"
     arrivals = log_lines.select(F.to_date("received_at").alias("batch")).distinct()
     batches = sorted(r["batch"] for r in arrivals.collect())
     done = set()
-    if _exists(spark, done_path):
+    if path_exists(spark, done_path):
         done = {r["batch"] for r in spark.read.parquet(done_path).select("batch").distinct().collect()}
     ran = 0
     for batch in batches:
@@ -278,7 +301,7 @@ def replay_incremental(spark: SparkSession, log_lines: DataFrame, sites: DataFra
         if max_batches is not None and ran >= max_batches:
             break
         lines = log_lines.where(F.to_date("received_at") == F.lit(batch))
-        touched = incremental_publish(spark, lines, sites, site_variables, paths)
+        touched = incremental_publish(spark, lines, sites, site_variables, paths, f"arrived-{batch}")
         months = touched.select("site", F.date_format(F.to_date("ts"), "yyyy-MM").alias("month")).distinct()
         # One row without a month marks a batch that touched nothing.
         marker = spark.createDataFrame([(None, None)], "site string, month string")
@@ -287,14 +310,9 @@ def replay_incremental(spark: SparkSession, log_lines: DataFrame, sites: DataFra
             .write.mode("append").parquet(done_path)
         )
         ran += 1
-    if not _exists(spark, done_path):
+    if not path_exists(spark, done_path):
         return spark.createDataFrame([], store.PRODUCT_SCHEMA).select("site", "ts", *PRODUCT_COLUMNS)
     months = spark.read.parquet(done_path).where(F.col("site").isNotNull()).select("site", "month").distinct()
     final = store.read_product_store(spark, paths.product)
     return final.join(months, ["site", "month"], "left_semi").select("site", "ts", *PRODUCT_COLUMNS)
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -4,6 +4,8 @@ overwrite, so a write replaces only the partitions present in its input."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -32,7 +34,8 @@ REPORT_SCHEMA = StructType(
 )
 
 PROGRESS_SCHEMA = StructType(
-    [StructField("site", StringType()), StructField("level", StringType()), StructField("mark", TimestampNTZType())]
+    [StructField("site", StringType()), StructField("level", StringType()), StructField("mark", TimestampNTZType()),
+     StructField("batch", StringType())]
 )
 
 
@@ -69,15 +72,25 @@ def read_report_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).parquet(path).select("site", "day", *REPORT_COLUMNS, "month")
 
 
-def append_progress(entries: DataFrame, path: str) -> None:
-    """Append progress entries (site, level, mark) to the history."""
-    entries.select("site", "level", "mark").write.mode("append").parquet(path)
+def write_batch(rows: DataFrame, path: str, batch: str, keys: tuple[str, ...] = ()) -> None:
+    """Add the rows of a batch to a table. Each batch has partitions of its own,
+    so writing it again replaces its rows instead of repeating them."""
+    (
+        rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch", *keys).parquet(path)
+    )
+
+
+def append_progress(entries: DataFrame, path: str, batch: str | None = None) -> None:
+    """Append progress entries (site, level, mark) to the history. Those of a
+    named batch are there once, however often it is published."""
+    write_batch(entries.select("site", "level", "mark").coalesce(1), path, batch or uuid.uuid4().hex)
 
 
 def read_progress(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(path).select("site", "level", "mark")
 
 
 def seed_progress(progress: DataFrame, path: str) -> None:
     """Start a progress history from an existing one."""
-    progress.select("site", "level", "mark").write.mode("overwrite").parquet(path)
+    write_batch(progress.select("site", "level", "mark"), path, "earlier")

@@ -31,7 +31,7 @@ from gasflow.operators.minutes import minute_gate, minute_stats, round_product
 from gasflow.operators.readings import to_site_time
 from gasflow.operators.sites import attach_site, broadcast_if_small
 from gasflow.plans import l0 as l0_plan
-from gasflow.session import cut_lineage
+from gasflow.session import cut_lineage, path_exists
 from gasflow.sources import store
 from gasflow.sources.raw import parsed_files, readings_from, rejects_from
 from gasflow.streaming.timely import StreamState, TimelyReadings, minute_end, timely_readings
@@ -169,7 +169,7 @@ def publish_batch(batch_files: DataFrame, epoch: int, sites: DataFrame, site_var
     if local.isEmpty():
         return
     first = local.groupBy("site").agg(F.min(month_key(F.col("ts_local"))).alias("_first"))
-    if store_exists(spark, paths.progress):
+    if path_exists(spark, paths.progress):
         marks = store.read_progress(spark, paths.progress).where(F.col("level") == "L0").groupBy("site").agg(
             F.max("mark").alias("mark")
         )
@@ -186,13 +186,7 @@ def publish_batch(batch_files: DataFrame, epoch: int, sites: DataFrame, site_var
         .where(F.col("_m") >= F.col("_first"))
         .select("site", "ts", *PRODUCT_COLUMNS)
     )
-    l0_plan.publish(frames, paths, product)
-
-
-def store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    l0_plan.publish(cut_lineage(product), paths, f"epoch-{epoch}")
 
 
 def publish_query(spark: SparkSession, landing: str, sites: DataFrame, site_variables: DataFrame,

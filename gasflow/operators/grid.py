@@ -8,6 +8,7 @@ tasks before they are expanded.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,29 +18,34 @@ from gasflow.functions import floor_minutes, month_start
 from gasflow.session import shuffle_partitions
 
 
-def _plus_minutes(ts: Column, minutes: Column) -> Column:
+def plus_minutes(ts: Column, minutes: Column) -> Column:
     return ts + F.make_dt_interval(F.lit(0), F.lit(0), minutes.cast("int"), F.lit(0))
 
 
-def time_axis(bounds: DataFrame, step: int = 1) -> DataFrame:
-    """Every ``step``-minute bucket start from ``start`` to ``end`` inclusive,
-    per row of ``bounds`` (site, start, end; both bucket-aligned).
+def time_axes(bounds: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """(site, step, ts): for each length in ``steps``, every bucket of so many
+    minutes that holds a time from ``start`` to ``end``, per row of ``bounds``
+    (site, start, end).
 
-    Buckets are aligned to midnight, so ``step`` must divide a day.
+    Buckets are aligned to midnight, so each length must divide a day.
     """
-    if MINUTES_PER_DAY % step:
-        raise ValueError(f"bucket length {step} does not divide a day")
-    spark = bounds.sparkSession
+    if odd := [step for step in steps if MINUTES_PER_DAY % step]:
+        raise ValueError(f"bucket lengths {odd} do not divide a day")
     days = bounds.select(
-        "site", "start", "end",
-        F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day"),
-    ).repartition(shuffle_partitions(spark), "site", "day")
-    slots = F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY // step - 1))
-    axis = days.select("site", "start", "end", "day", F.explode(slots).alias("slot"))
-    ts = _plus_minutes(F.col("day").cast("timestamp_ntz"), F.col("slot") * step)
-    return axis.select("site", ts.alias("ts"), "start", "end").where(
-        (F.col("ts") >= F.col("start")) & (F.col("ts") <= F.col("end"))
-    ).select("site", "ts")
+        "site", "start", "end", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day")
+    ).withColumn("step", F.explode(F.array(*map(F.lit, steps))))
+    spread = days.repartition(shuffle_partitions(bounds.sparkSession), "site", "step", "day")
+    slots = F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY) - F.col("step"), F.col("step"))
+    axis = spread.withColumn("slot", F.explode(slots))
+    ts = plus_minutes(F.col("day").cast("timestamp_ntz"), F.col("slot"))
+    return axis.withColumn("ts", ts).where(
+        (plus_minutes(F.col("ts"), F.col("step")) > F.col("start")) & (F.col("ts") <= F.col("end"))
+    ).select("site", "step", "ts")
+
+
+def time_axis(bounds: DataFrame, step: int = 1) -> DataFrame:
+    """(site, ts): the buckets of one length."""
+    return time_axes(bounds, [step]).drop("step")
 
 
 def reading_bounds(kept: DataFrame) -> DataFrame:
@@ -88,9 +94,9 @@ def asof_fill(minutes: DataFrame, method: str = "nearest", tolerance: int = 2,
     part = F.floor(F.datediff(F.to_date("ts"), epoch) / span)
     base = base.withColumn("_part", part)
     part_start = F.date_add(epoch, (F.col("_part") * span).cast("int")).cast("timestamp_ntz")
-    part_end = _plus_minutes(part_start, F.lit(span * MINUTES_PER_DAY))
-    near_start = F.col("ts") < _plus_minutes(part_start, F.lit(tolerance))
-    near_end = F.col("ts") >= _plus_minutes(part_end, F.lit(-tolerance))
+    part_end = plus_minutes(part_start, F.lit(span * MINUTES_PER_DAY))
+    near_start = F.col("ts") < plus_minutes(part_start, F.lit(tolerance))
+    near_end = F.col("ts") >= plus_minutes(part_end, F.lit(-tolerance))
     homes = F.array_compact(F.array(
         F.col("_part"),
         F.when(near_start, F.col("_part") - 1),

@@ -52,24 +52,36 @@ def order_by_time(product: DataFrame) -> DataFrame:
     return rows.withColumn("seq", F.rank().over(order).cast("long"))
 
 
-def long_values(product: DataFrame, columns: tuple[str, ...] = PRODUCT_COLUMNS) -> DataFrame:
-    """(site, variable, value) for every non-null, non-sentinel value."""
-    stacked = product.unpivot(["site"], list(columns), "variable", "value")
+def long_values(product: DataFrame, columns: tuple[str, ...] = PRODUCT_COLUMNS,
+                keys: tuple[str, ...] = ("site",)) -> DataFrame:
+    """(*keys, variable, value) for every non-null, non-sentinel value."""
+    stacked = product.unpivot(list(keys), list(columns), "variable", "value")
     return stacked.where(F.col("value").isNotNull() & ~F.col("value").isin(-9999.0))
 
 
-def precision_profile(product: DataFrame) -> DataFrame:
-    """Per site and column: the most common number of decimals of its
-    values (the smallest on a tie). Partial aggregation keeps only a few
-    counts per site and column before the shuffle."""
-    values = long_values(product).withColumn("digits", decimal_digits(F.col("value")))
-    counts = values.groupBy("site", "variable", "digits").agg(F.count("*").alias("n"))
+def decimal_counts(product: DataFrame, keys: tuple[str, ...] = ("site",)) -> DataFrame:
+    """(*keys, variable, digits, n): how many values have how many decimals.
+    Counts of several parts of a product can be added up."""
+    values = long_values(product, keys=keys).withColumn("digits", decimal_digits(F.col("value")))
+    return values.groupBy(*keys, "variable", "digits").agg(F.count("*").alias("n"))
+
+
+def usual_digits(counts: DataFrame) -> DataFrame:
+    """Per site and column: the most common number of decimals (the smallest on
+    a tie), from the counts of one or several parts of a product."""
+    summed = counts.groupBy("site", "variable", "digits").agg(F.sum("n").alias("n"))
     best = F.max(F.struct(F.col("n"), (-F.col("digits")).alias("neg")))
-    return counts.groupBy("site", "variable").agg(best.alias("_best")).select(
+    return summed.groupBy("site", "variable").agg(best.alias("_best")).select(
         "site", "variable", (-F.col("_best.neg")).cast("int").alias("digits")
     )
 
 
+def precision_profile(product: DataFrame) -> DataFrame:
+    """Per site and column: the usual number of decimals of its values. Partial
+    aggregation keeps only a few counts per site and column before the shuffle."""
+    return usual_digits(decimal_counts(product))
+
+
 def profile_by_site(profile: DataFrame) -> DataFrame:
     """The profile pivoted to one row per site, one digits column per product
     column (null when the column had no values)."""

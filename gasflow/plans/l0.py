@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasflow.config import GASES, PRODUCT_COLUMNS
-from gasflow.functions import day_of, month_key, round_fixed
-from gasflow.operators.grid import fill_grid, minute_grid, reading_bounds
+from gasflow.functions import month_key, round_fixed
+from gasflow.operators.grid import fill_grid, minute_grid, reading_bounds, time_axis
 from gasflow.operators.marks import current_marks, late_readings, month_marks
 from gasflow.operators.minutes import minute_gate, minute_stats
 from gasflow.operators.product import merge_overlap, missing_report
@@ -43,11 +43,14 @@ def disable_columns(product: DataFrame, site_variables: DataFrame, stage: str) -
 
 @dataclass
 class L0Frames:
-    """The lazily built stages of the L0 chain over a readings table."""
+    """The lazily built stages of the L0 chain over a readings table. With
+    ``spans`` (site, start, end) only these minutes are published, otherwise all
+    of the months from a site's first reading to its last."""
 
     readings: DataFrame
     sites: DataFrame
     site_variables: DataFrame | None = None
+    spans: DataFrame | None = None
 
     @cached_property
     def local(self) -> DataFrame:
@@ -82,7 +85,8 @@ class L0Frames:
 
     @cached_property
     def filled(self) -> DataFrame:
-        return fill_grid(minute_grid(self.bounds), minute_gate(self.minutes))
+        grid = minute_grid(self.bounds) if self.spans is None else time_axis(self.spans)
+        return fill_grid(grid, minute_gate(self.minutes))
 
     @cached_property
     def product(self) -> DataFrame:
@@ -147,8 +151,7 @@ def ingest(spark: SparkSession, log_lines: DataFrame, paths: L0Paths, batch: str
     parsed = parsed_lines(log_lines, include, exclude, skip).withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
     parsed = cut_lineage(parsed)
     readings = readings_from(parsed)
-    days = readings.withColumn("day", day_of(F.col("ts"))).repartition("site", "day")
-    store.write_batch(days, paths.readings, batch, ("site", "day"))
+    store.store_readings(readings, paths.readings, batch)
     store.write_batch(rejects_from(parsed), paths.quarantine, batch)
     return readings
 

@@ -5,6 +5,9 @@ overwrite, so a write replaces only the partitions present in its input."""
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from gasflow.config import PRODUCT_COLUMNS, REPORT_COLUMNS
-from gasflow.functions import month_key
+from gasflow.functions import day_of, month_key
 
 PRODUCT_SCHEMA = StructType(
     [StructField("ts", TimestampNTZType())]
@@ -39,6 +42,11 @@ PROGRESS_SCHEMA = StructType(
 )
 
 
+def escaped(value: str) -> str:
+    """A value as Spark writes it into a partition's folder name ('/' as %2F)."""
+    return "".join(f"%{ord(c):02X}" if c in '"#%\'*/:=?\\\x7f{[]^' or ord(c) < 0x20 else c for c in value)
+
+
 def write_partitions(df: DataFrame, path: str, keys: tuple[str, ...] = ("site", "month")) -> None:
     """Write ``df`` partitioned by ``keys``, replacing only the partitions it
     holds. Rows are clustered by the keys first so each partition is one file
@@ -77,10 +85,33 @@ def write_batch(rows: DataFrame, path: str, batch: str, keys: tuple[str, ...] =
     so writing it again replaces its rows instead of repeating them."""
     (
         rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", *keys).parquet(path)
+        .partitionBy(*keys, "batch").parquet(path)
     )
 
 
+def store_readings(readings: DataFrame, path: str, batch: str) -> None:
+    """Keep a batch's readings by site and UTC date."""
+    days = readings.withColumn("day", day_of(F.col("ts"))).repartition("site", "day")
+    write_batch(days, path, batch, ("site", "day"))
+
+
+def stored_readings(schema: StructType, path: str, months: DataFrame) -> DataFrame:
+    """The kept readings that may fall into the given local months (site, and
+    month as its first day). Only their folders are listed and read."""
+    wanted = defaultdict(list)
+    for row in months.select("site", "month").distinct().collect():
+        wanted[row["month"]].append(row["site"])
+    # A local month may begin a day earlier or end a day later in UTC.
+    near = [
+        F.col("site").isin(sites) & F.col("day").between(F.lit(month) - F.expr("INTERVAL 1 DAY"), F.add_months(F.lit(month), 1))
+        for month, sites in sorted(wanted.items())
+    ]
+    folders = [f"{path}/site={escaped(site)}" for site in sorted({site for sites in wanted.values() for site in sites})]
+    with_keys = StructType([*schema, StructField("day", DateType()), StructField("batch", StringType())])
+    read = months.sparkSession.read.schema(with_keys).option("basePath", path)
+    return read.parquet(*folders).where(reduce(or_, near)).select(schema.names)
+
+
 def append_progress(entries: DataFrame, path: str, batch: str | None = None) -> None:
     """Append progress entries (site, level, mark) to the history. Those of a
     named batch are there once, however often it is published."""

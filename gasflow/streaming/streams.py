@@ -12,7 +12,7 @@ whole, so its header travels with its lines and the parse needs no join.
   with the same bound.
 * ``rejects_stream``: stateless, to the exactly-once parquet file sink.
 * ``publish_query``: ``foreachBatch`` that recomputes every site-month a
-  batch touches from all readings received so far.
+  batch changes from all readings received so far.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
-from gasflow.config import GASES, PRODUCT_COLUMNS
-from gasflow.functions import month_key
+from gasflow.config import GASES
+from gasflow.functions import floor_minutes
 from gasflow.operators.minutes import minute_gate, minute_stats, round_product
 from gasflow.operators.readings import to_site_time
-from gasflow.operators.sites import attach_site, broadcast_if_small
+from gasflow.operators.sites import attach_site
 from gasflow.plans import l0 as l0_plan
-from gasflow.session import cut_lineage, path_exists
+from gasflow.session import cut_lineage
 from gasflow.sources import store
 from gasflow.sources.raw import parsed_files, readings_from, rejects_from
 from gasflow.streaming.timely import StreamState, TimelyReadings, minute_end, timely_readings
@@ -142,51 +142,55 @@ def dedup_query(spark: SparkSession, landing: str, sites: DataFrame, output: str
     return _timely_query(spark, landing, sites, output, checkpoint, lateness, files_per_batch, first_readings)
 
 
+def months_to_rebuild(local: DataFrame, earlier: DataFrame) -> DataFrame:
+    """(site, month, start, end): the minutes of every month that a batch
+    changes. ``earlier`` has each site's (site, oldest, newest) reading so far.
+
+    Besides the months of its readings, a batch that goes beyond the newest or
+    oldest one adds empty minutes up to there."""
+    month = lambda ts: F.trunc(F.to_date(ts), "month")
+    batch = local.groupBy("site").agg(
+        F.collect_set(month("ts_local")).alias("months"), F.min("ts_local").alias("first"), F.max("ts_local").alias("last")
+    )
+    none = F.array().cast("array<date>")
+    months = lambda start, end: F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).otherwise(none)
+    ahead = months(month(F.coalesce("newest", "first")), month("last"))
+    behind = F.coalesce(months(month("first"), F.add_months(month("oldest"), -1)), none)
+    changed = batch.join(earlier, "site", "left").select(
+        "site", F.explode(F.array_distinct(F.concat("months", ahead, behind))).alias("month"),
+        floor_minutes(F.greatest("last", "newest"), 1).alias("newest"),
+    )
+    start, last = F.col("month").cast("timestamp_ntz"), F.add_months("month", 1).cast("timestamp_ntz")
+    return changed.select(
+        "site", "month", start.alias("start"), F.least(last - F.lit(dt.timedelta(minutes=1)), "newest").alias("end")
+    )
+
+
 def publish_batch(batch_files: DataFrame, epoch: int, sites: DataFrame, site_variables: DataFrame,
                   paths: l0_plan.L0Paths) -> None:
     """One micro-batch of stream publishing: keep its readings, then rebuild
-    every site-month it affects from all readings received so far and
-    overwrite those partitions, their reports, then the marks.
-
-    The affected months of a site run from the earlier of its batch months
-    and its current mark's month through its newest month, since a new
-    newest reading also extends the previous month's minute grid. Readings
-    and quarantine are written under the micro-batch's epoch, so a batch
-    replayed after a restart rewrites its own rows instead of adding copies.
+    the site-months it changes from all their readings received so far and
+    overwrite those partitions, their reports, then the marks. Other months are
+    neither read nor written. A batch replayed after a restart rewrites its own
+    rows instead of adding copies.
     """
-    spark = batch_files.sparkSession
-    parsed = cut_lineage(parsed_files(batch_files).withColumn("epoch", F.lit(epoch)))
-    (
-        rejects_from(parsed).withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(paths.quarantine)
-    )
-    batch = readings_from(parsed).withColumn("day", F.to_date("ts")).withColumn("epoch", F.lit(epoch))
-    (
-        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch", "site", "day").parquet(paths.readings)
-    )
-    local = to_site_time(attach_site(readings_from(parsed), sites))
-    if local.isEmpty():
-        return
-    first = local.groupBy("site").agg(F.min(month_key(F.col("ts_local"))).alias("_first"))
-    if path_exists(spark, paths.progress):
-        marks = store.read_progress(spark, paths.progress).where(F.col("level") == "L0").groupBy("site").agg(
-            F.max("mark").alias("mark")
-        )
-        first = first.join(marks, "site", "left").select(
-            "site", F.least(F.col("_first"), F.coalesce(month_key(F.col("mark")), F.col("_first"))).alias("_first")
-        )
-    # One row per site of the batch.
-    first = broadcast_if_small(first.withColumn("_from_day", F.date_sub(F.to_date(F.concat("_first", F.lit("-01"))), 1)))
-    received = spark.read.parquet(paths.readings).join(first, "site").where(F.col("day") >= F.col("_from_day"))
-    frames = l0_plan.L0Frames(received.drop("day", "epoch", "_first", "_from_day"), sites, site_variables)
-    product = (
-        frames.product.withColumn("_m", month_key(F.col("ts")))
-        .join(first.select("site", "_first"), "site")
-        .where(F.col("_m") >= F.col("_first"))
-        .select("site", "ts", *PRODUCT_COLUMNS)
-    )
-    l0_plan.publish(cut_lineage(product), paths, f"epoch-{epoch}")
+    spark, name = batch_files.sparkSession, f"epoch-{epoch}"
+    parsed = cut_lineage(parsed_files(batch_files))
+    store.write_batch(rejects_from(parsed), paths.quarantine, name)
+    readings = readings_from(parsed)
+    store.store_readings(readings, paths.readings, name)
+
+    local = to_site_time(attach_site(readings, sites))
+    state = StreamState(f"{paths.root}/stream")
+    oldest, newest = F.min("oldest").alias("oldest"), F.max("newest").alias("newest")
+    bounds = local.groupBy("site").agg(F.min("ts_local").alias("oldest"), F.max("ts_local").alias("newest"))
+    earlier = state.read(spark, "bounds", epoch - 1) if epoch else bounds.limit(0)
+    state.write(earlier.unionByName(bounds).groupBy("site").agg(oldest, newest), "bounds", epoch)
+    spans = cut_lineage(months_to_rebuild(local, earlier))
+    if not spans.isEmpty():
+        received = store.stored_readings(readings.schema, paths.readings, spans)
+        frames = l0_plan.L0Frames(received, sites, site_variables, spans.drop("month"))
+        l0_plan.publish(cut_lineage(frames.product), paths, name)
 
 
 def publish_query(spark: SparkSession, landing: str, sites: DataFrame, site_variables: DataFrame,

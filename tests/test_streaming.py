@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gasflow.operators import minutes
 from gasflow.plans.l0 import L0Frames, L0Paths
-from gasflow.sources import raw
+from gasflow.sources import raw, store
 from gasflow.streaming import streams
 from tests.builders import HEADER, log_file, log_lines, samples, site, sites
 
@@ -154,3 +155,47 @@ def test_lateness_is_judged_by_arrival(spark, files_per_batch, waves):
     assert sorted(map(tuple, found), key=str) == [
         (local(10, 59), 400.0), (local(11, 0), None), (local(11, 5), None), (local(13, 5), 405.0)
     ]
+
+
+def test_late_file_rebuilds_its_own_month_only(spark):
+    """Made-up files of three months; the last one is late and fills July."""
+    config = sites(spark, [site("east", 10.0, -6.0), site("west", 10.0, 0.0)])
+    variables = spark.createDataFrame(
+        [(s, "l0", 1, "CO2_Avg", "ppm") for s in ("east", "west")],
+        "site string, stage string, position int, variable string, unit string",
+    )
+    minute = lambda at, value: samples(f"{at:%Y-%m-%d}", at, 2, [value] * 35, "CO2")
+    times = [("east", dt.datetime(2019, 7, 30, 9)), ("east", dt.datetime(2019, 9, 1, 3)), ("west", dt.datetime(2019, 8, 2)),
+             ("east", dt.datetime(2019, 7, 30, 9)), ("west", dt.datetime(2019, 7, 1))]
+    files = []
+    for k, (code, at) in enumerate(times):
+        arrived = dt.datetime(2019, 10, 1) + dt.timedelta(hours=k)
+        files.append((arrived, log_file(code, f"M{k}.dat", [HEADER, *minute(at + dt.timedelta(minutes=k), 400.0 + k)], arrived)))
+    before, folder = {}, tempfile.mkdtemp(prefix="gasflow-store-")
+    paths = L0Paths(f"{folder}/store")
+
+    def written():
+        return {os.path.relpath(os.path.join(d, f), paths.product) for d, _, names in os.walk(paths.product) for f in names if f.endswith(".parquet")}
+
+    def publish(landing, root):
+        before["files"] = written()
+        return streams.publish_query(spark, landing, config, variables, paths, f"{root}/checkpoint", files_per_batch=1)
+
+    _run(spark, publish, files[:4], waves=4)
+    same = written() & before["files"]
+    assert {os.path.dirname(name) for name in before["files"] - same} == {"site=east/month=2019-07"}
+    # 3:00 UTC on the first of September is still August at this site.
+    assert {os.path.dirname(name) for name in same} == {"site=east/month=2019-08", "site=west/month=2019-08"}
+
+    _run(spark, publish, files, waves=1)
+    columns = ["site", "ts", "CO2_Avg"]
+    stored = spark.read.parquet(paths.product).select(columns)
+    lines = log_lines(spark, *[rows for _, rows in files])
+    whole = L0Frames(raw.load_raw_readings(lines), config, variables).product.select(columns)
+    assert stored.exceptAll(whole).count() == whole.exceptAll(stored).count() == 0
+
+    months = spark.createDataFrame([("east", dt.date(2019, 7, 1))], "site string, month date")
+    schema = raw.load_raw_readings(lines).schema
+    plan = store.stored_readings(schema, paths.readings, months)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 2019-06-30", plan), plan
+    assert "site=east" in plan and "site=west" not in plan

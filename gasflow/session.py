@@ -76,3 +76,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor loss) so later stages reread it instead of recomputing it."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Scratch:
+    """Intermediate tables of one run, in a fresh folder below the shared work
+    folder. They are compressed and columnar, and a table that is written again
+    under its name replaces the one before, so a loop needs no more disk with
+    every turn."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, new_run_dir(spark, name)
+        self.versions: dict[str, int] = {}
+
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store ``rows``, which may be made from the table of that name, and
+        read them back."""
+        version = self.versions.get(name, -1) + 1
+        rows.write.parquet(f"{self.folder}/{name}-{version}")
+        self.drop(name)
+        self.versions[name] = version
+        return self.spark.read.parquet(f"{self.folder}/{name}-{version}")
+
+    def drop(self, name: str) -> None:
+        """Remove the table of that name, if this run has written one."""
+        if name in self.versions:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}-{self.versions.pop(name)}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

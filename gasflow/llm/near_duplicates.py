@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gasflow.llm.components import components
 from gasflow.llm.words import chunks, mix, shingle_hashes, text_bytes, word_hashes
-from gasflow.session import cut_lineage
+from gasflow.session import Scratch
 
 TUPLES, TUPLE_SIZE = 16, 3
 # Least similarity of linked documents, in hundredths of their shingles' union.
@@ -151,37 +151,41 @@ def group(documents: DataFrame) -> DataFrame:
     ones than a shingle have one. Rows that repeat a doc_id share its result.
     Other columns are ignored.
     """
+    scratch = Scratch(documents.sparkSession, "near-duplicates")
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = cut_lineage(
-        texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_a long, set_b long, tuples array<long>")
+    sketches = scratch.write(
+        texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_a long, set_b long, tuples array<long>"), "sketches"
     )
     same = ["n_shingles", "set_a", "set_b"]
     distinct = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("tuples").alias("tuples"))
-    distinct = cut_lineage(distinct.withColumn("n", F.col("n_shingles")))
-    shared = cut_lineage(buckets(distinct))
-    labels = cut_lineage(shared.select("id", F.col("id").alias("label")).distinct())
+    distinct = scratch.write(distinct.withColumn("n", F.col("n_shingles")), "distinct")
+    shared = scratch.write(buckets(distinct), "buckets")
+    labels = scratch.write(shared.select("id", F.col("id").alias("label")).distinct(), "labels")
     texts_compared = texts.withColumnRenamed("doc_id", "id").join(labels, "id", "left_semi").withColumnRenamed("id", "doc_id")
     sets = texts_compared.mapInArrow(_shingle_sets, "id long, shingles array<long>, bits array<long>")
-    sets = cut_lineage(sets.dropDuplicates(["id"]))
+    sets = scratch.write(sets.dropDuplicates(["id"]), "sets")
     left, right = sets.select("id", "shingles").toDF("a", "x"), sets.select("id", "shingles").toDF("b", "y")
 
     turn, last, compared = 0, False, None
     while True:
-        shared = cut_lineage(spanning(shared.drop("label").join(labels, "id")))
+        shared = scratch.write(spanning(shared.drop("label").join(labels, "id")), "buckets")
         pairs = remaining(shared, sets.select("id", "bits")) if last else candidates(shared, turn)
         pairs = pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs if last else likeliest(pairs, turn))
+        pairs = scratch.write(pairs if last else likeliest(pairs, turn), f"pairs-{turn}")
         compared = pairs if compared is None else compared.union(pairs)
-        links = cut_lineage(pairs.join(left, "a").join(right, "b").where(similar(F.col("x"), F.col("y"))).select("a", "b"))
+        alike = pairs.join(left, "a").join(right, "b").where(similar(F.col("x"), F.col("y")))
+        links = scratch.write(alike.select("a", "b"), "links")
         found = links.count()
         if found:
             ends = links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b")
             roots = components(ends.select(F.col("la").alias("a"), F.col("lb").alias("b"))).withColumnRenamed("node", "label")
-            labels = cut_lineage(labels.join(roots, "label", "left").select("id", F.coalesce("root", "label").alias("label")))
+            moved = labels.join(roots, "label", "left").select("id", F.coalesce("root", "label").alias("label"))
+            labels = scratch.write(moved, "labels")
         if last:
             break
         last = turn >= WHOLE_TURN and found * WORTHWHILE <= pairs.count()
         turn += 1
+    scratch.drop("sets")
 
     moved = distinct.select(*same, "id").join(labels, "id", "left").select(*same, F.coalesce("label", "id").alias("root"))
     found = sketches.drop("tuples").join(moved, same, "left")

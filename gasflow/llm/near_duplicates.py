@@ -114,10 +114,12 @@ def candidates(labelled: DataFrame, turn: int) -> DataFrame:
 def remaining(labelled: DataFrame, bits: DataFrame) -> DataFrame:
     """Every pair a < b of a bucket from two components that can be similar:
     each document outside the bucket's largest component against all others.
-    Sizes and parity bits rule out only pairs that are not similar."""
+    Sizes and parity bits rule out only pairs that are not similar. Two documents
+    that share several buckets meet in the first of them alone."""
     sizes = labelled.groupBy("key", "label").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    members = labelled.join(largest, "key").join(bits, "id")
+    keys = labelled.groupBy("id").agg(F.collect_list("key").alias("keys"))
+    members = labelled.join(largest, "key").join(bits, "id").join(keys, "id")
     x, y = members.where("label != largest").alias("x"), members.alias("y")
     differing = sum(F.bit_count(F.col("x.bits")[k].bitwiseXOR(F.col("y.bits")[k])) for k in range(PARITY_BITS // 64))
     total = F.col("x.n") + F.col("y.n")
@@ -126,9 +128,10 @@ def remaining(labelled: DataFrame, bits: DataFrame) -> DataFrame:
         & ((F.col("y.label") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
         & (100 * F.least("x.n", "y.n") >= MIN_SIMILARITY * F.greatest("x.n", "y.n"))
         & ((100 + MIN_SIMILARITY) * differing <= (100 - MIN_SIMILARITY) * total)
+        & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key"))
     )
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & can_link)
-    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
 
 def likeliest(pairs: DataFrame, turn: int) -> DataFrame:

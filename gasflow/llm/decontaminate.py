@@ -68,7 +68,6 @@ class Items:
         item = np.repeat(np.arange(len(ids)), np.diff(seed_begins))
         place = np.arange(len(seeds)) - seed_begins[item]
         order = np.argsort(seeds, kind="stable")
-        order = order[self.n_words[item[order]] >= MIN_TILE]
         self.item, self.place = item[order], place[order]
         self.seeds, self.first, self.times = np.unique(seeds[order], return_index=True, return_counts=True)
 
@@ -91,9 +90,14 @@ class Items:
             if not len(part):
                 continue
             r, i = divmod(int(pair[part[0]]), len(self.ids))
-            if MIN_TILE * len(np.unique(self.place[entry[part]])) < MIN_COVERAGE * self.n_words[i]:
+            places, n = np.unique(self.place[entry[part]]), int(self.n_words[i])
+            if n < MIN_TILE:  # its only seed is the whole item, found in a text of the same words
+                found.append((r, i, n))
                 continue
-            covered = tile(at[part] - seed_begins[r], self.place[entry[part]], int(self.n_words[i]))
+            in_seeds = MIN_TILE + int(np.minimum(np.diff(places), MIN_TILE).sum())
+            if in_seeds < MIN_COVERAGE * n:  # tiles cover no other words
+                continue
+            covered = tile(at[part] - seed_begins[r], self.place[entry[part]], n)
             if covered >= MIN_COVERAGE * self.n_words[i]:
                 found.append((r, i, covered))
         return found
@@ -116,7 +120,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each document and test item of which tiles cover at least
     ``MIN_COVERAGE``, with the covered share and number of words.
 
-    Null and empty texts, and items shorter than a tile, match nothing.
+    Null and empty texts match nothing. An item shorter than a tile matches
+    documents of the same words and no others, as so few words are no evidence
+    within a longer text.
     Repeated rows of either table repeat their matches. Other columns are
     ignored.
     """

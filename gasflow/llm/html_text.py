@@ -20,7 +20,13 @@ from gasflow.llm.words import chunks
 
 TRAINING_PAGES = 400
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.DOTALL)
+# As in browsers, a quote opens a quotation only where an attribute's value begins.
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?+)*+)>"""
+    r"""|<[!?/][^>]*>""",
+    re.DOTALL,
+)
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasflow.llm.words import chunks
+from gasflow.session import broadcast_if_small, cut_lineage
 
 PROFILE_SIZE = 400
 # About this many documents of each language, chosen by a hash of their text, teach its profile.
@@ -66,7 +67,7 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, sample: int =
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
     shares = known.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = known.join(shares, "lang").where(draw < F.col("share")).select("text", "lang")
+    chosen = known.join(broadcast_if_small(cut_lineage(shares)), "lang").where(draw < F.col("share")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):

@@ -25,8 +25,8 @@ BOILERPLATE = (
     "terms of use", "enable javascript", "skip to content", "subscribe to our newsletter", "lorem ipsum",
     "click here to", "share on facebook",
 )
-# Last characters of a finished sentence, by their last UTF-8 byte where longer.
-SENTENCE_ENDS = tuple(b".!?:;\"')") + tuple("。！？…”»"[k].encode()[-1] for k in range(6))
+# Last characters of a finished sentence.
+SENTENCE_ENDS = ".!?:;\"')。！？…”»"
 
 MEASURES = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, lost_chars long, base_failed boolean, kept boolean"
 
@@ -38,7 +38,7 @@ def _members(values: bytes | tuple[int, ...]) -> np.ndarray:
 
 
 _SYMBOL = _members(SYMBOLS)
-_END = _members(SENTENCE_ENDS)
+_END = np.array([int.from_bytes(mark.encode()) for mark in SENTENCE_ENDS])
 _CONTINUES = _members(tuple(range(128, 192)))
 _UPPER = _members(tuple(range(65, 91)))
 _LOWER = _members(tuple(range(97, 123)))
@@ -49,6 +49,17 @@ def _sums(flags: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
 
 
+def characters_ending(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The UTF-8 bytes of the characters whose last bytes stand at ``at``, each
+    as one number. Of characters of four bytes, the last three count."""
+    value, going = data[at].astype(np.int64), data[at] >= 128
+    for k in (1, 2):
+        byte = data[np.maximum(at - k, 0)].astype(np.int64)
+        value += np.where(going, byte << 8 * k, 0)
+        going &= byte < 192
+    return value
+
+
 class Lines:
     """The lines of a chunk of texts, with the verdict on each."""
 
@@ -89,7 +100,7 @@ class Lines:
         last = np.zeros(len(n), np.int64)
         has = n > 0
         last[has] = self.word_last[(self.first_word + n)[has] - 1] - 1
-        fragment = (n < 5) & ~_END[data[last]] if len(data) else n < 0
+        fragment = (n < 5) & ~np.isin(characters_ending(data, last), _END) if len(data) else n < 0
         return has & (navigation | noise | shouting | capitals | stutter | fragment | self.boilerplate())
 
     def boilerplate(self) -> np.ndarray:

@@ -34,6 +34,10 @@ DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE | re.ASCII)
 
+# Between the signs of a name stand words, numbers and codes of at most this length.
+MAX_CODE = 5
+SIGNS = re.compile(r"[+/_=-]+")
+
 Span = tuple[int, int, int]  # start, index of the kind, end
 
 _RUN = np.zeros(256, bool)
@@ -53,12 +57,20 @@ def known_forms(text: str) -> list[Span]:
 
 def is_identifier(candidate: str, count_tokens: Callable[[str], int]) -> bool:
     """Digests, UUIDs, numbers, names made of words and single letters parted
-    by signs: random-looking but no secrets."""
+    by signs: random-looking but no secrets. With digits, a name is a row of
+    words, numbers and short codes, such as a time or a constant."""
     if DIGEST.fullmatch(candidate) and len(candidate) in DIGEST_LENGTHS or UUID.fullmatch(candidate):
         return True
     letters = sum(map(str.isalpha, candidate))
-    if not letters or any(map(str.isdigit, candidate)):
-        return not letters
+    if not letters:
+        return True
+    if any(map(str.isdigit, candidate)):
+        return all(
+            len(part) <= MAX_CODE
+            or part.isdigit()
+            or part.isalpha() and len(part) > NAME_CHARS_PER_TOKEN * count_tokens(part.lower())
+            for part in SIGNS.split(candidate)
+        )
     return 4 * letters < 3 * len(candidate) or len(candidate) > NAME_CHARS_PER_TOKEN * count_tokens(candidate.lower())
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -21,9 +22,12 @@ MAGIC = b"\x1f\x8b\x08"
 # A gzip member of an empty text; its last byte is zero.
 EMPTY_MEMBER = bytes.fromhex("1f8b080000000000000303000000000000000000")
 ID = "urn:page:"
+# Kinds of records that hold a page or stand for one.
+PAGE_TYPES = ("response", "resource", "revisit")
 
 RECORDS = (
-    "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+    "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, "
+    "record_id string, refers_to_id string"
 )
 
 
@@ -90,8 +94,9 @@ class RangeReader:
     def __init__(self, path: str, start: int):
         if path.startswith("file:"):
             system, path = fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
-        else:
-            system, path = fs.FileSystem.from_uri(path)
+        else:  # Spark names S3 by other schemes than Arrow
+            scheme, colon, rest = path.partition(":")
+            system, path = fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
         self.file = system.open_input_file(path)
         self.file.seek(start)
         self.data = bytearray()
@@ -139,19 +144,37 @@ def records_in(path: str, start: int, stop: int) -> Iterator[bytes]:
     reader.file.close()
 
 
-def parse(data: bytes) -> tuple:
-    """A record's values, in the order of the columns read."""
+def header_fields(lines: bytes) -> dict[str, str]:
+    """The headers after the first line, by their names in small letters."""
+    pairs = (line.partition(":") for line in lines.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def page_number(record_id: str | None) -> int | None:
+    """The page_id in a record id written here."""
+    number = (record_id or "").removeprefix(ID)
+    return int(number) if number != record_id and re.fullmatch("-?[0-9]+", number) else None
+
+
+def parse(data: bytes) -> tuple | None:
+    """A record's values, in the order of the columns read; nothing if it is
+    about no page."""
     head, _, block = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(value) if (value := fields.get(name, "").strip("<>").removeprefix(ID)) else None
-    if fields["WARC-Type"] == "revisit":
-        length = int(http.rpartition(b"Content-Length: ")[2])
-        digest, payload = fields["WARC-Payload-Digest"].removeprefix("sha1:"), None
+    fields = header_fields(head)
+    kind = fields.get("warc-type", "").lower()
+    if kind not in PAGE_TYPES:
+        return None
+    block = block[: int(fields.get("content-length", len(block)))]
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+    if kind == "revisit":
+        size = header_fields(http).get("content-length", "")
+        length, payload = int(size) if size.isdigit() else None, None
+        digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
     else:
         length, digest = len(payload), payload_digest(payload)
-    url = fields.get("WARC-Target-URI")
-    return number("WARC-Record-ID"), url, fields["WARC-Type"], number("WARC-Refers-To"), length, digest, payload
+    own, other = ((fields.get(name) or "").strip("<>") or None for name in ("warc-record-id", "warc-refers-to"))
+    return page_number(own), fields.get("warc-target-uri"), kind, page_number(other), length, digest, payload, own, other
 
 
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -160,16 +183,21 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
     Every gzip signature in a range is a candidate; those that don't unpack to
     a WARC header, and records cut off at the end of a file, are passed over.
     A revisit has no payload of its own but the digest and size of the full one.
+    Archives of other writers are read too: their records have a ``record_id``
+    but no ``page_id``, a revisit may lack the size, and records of requests,
+    metadata and the archive itself are left out.
     """
     names = [column.split()[0] for column in RECORDS.split(", ")]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.string(), pa.string()]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, start, stop in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 found, size = [], 0
                 for data in records_in(path, start, stop):
-                    found.append(parse(data))
+                    if (values := parse(data)) is None:
+                        continue
+                    found.append(values)
                     size += len(data)
                     if size > RANGE_BYTES:
                         yield _records(found)

@@ -85,16 +85,18 @@ def suffix_array(text: np.ndarray, size: int, depth: int) -> np.ndarray:
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """For each position of a byte text, whether ``length`` bytes from there
-    equal those of the suffix before it in the suffix array."""
+    """The permuted common prefixes of a byte text: for each position, how many
+    bytes from there, up to ``length``, equal those of the suffix before it in
+    the suffix array. The first suffix has none."""
     padded = np.append(text.astype(np.uint8), np.zeros(length + 8, np.uint8))
     eight = np.ndarray(len(text) + length, "<u8", padded, strides=(1,))
     before = np.empty(len(text), np.int64)
     before[order[1:]], before[order[0]] = order[:-1], order[0]
-    same = np.ones(len(text), bool)
-    same[order[0]] = False
-    at = np.arange(len(text))
-    for offset in [*range(0, length - 7, 8), length - 8]:
-        left = np.flatnonzero(same)
-        same[left] = eight[at[left] + offset] == eight[before[left] + offset]
-    return same
+    equal = np.zeros(len(text), np.int64)
+    going = np.flatnonzero(np.arange(len(text)) != order[0])
+    for offset in range(0, length, 8):
+        differ = eight[going + offset] ^ eight[before[going] + offset]
+        lowest = differ & (~differ + np.uint64(1))  # the first bit that differs
+        equal[going] += np.where(differ == 0, 8, np.log2(np.maximum(lowest, 1).astype(float)).astype(np.int64) // 8)
+        going = going[differ == 0]
+    return np.minimum(equal, length)

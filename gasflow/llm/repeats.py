@@ -36,7 +36,9 @@ MANY = 20_000
 # windows may be in one; the same, with too many stretches to compare at once.
 WHOLE, PARTLY, CROWDED = 0, 1, 2
 # Bytes sent of the fingerprint, the hash of the content, the doc_id and the start.
-WIDTHS = (5, 6, 8, 4)
+STRETCH = (5, 6, 8, 4)
+# Bytes sent of a doc_id and of what is known about one of its stretches.
+REPLY = (8, 8)
 
 
 def stretches(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,17 +70,17 @@ def _content(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarra
     return run_hashes(data, first, last) & np.uint64(2**48 - 1)
 
 
-def pack(columns: list[np.ndarray]) -> bytes:
-    """Columns of 64-bit numbers, of each the lowest bytes by ``WIDTHS``: first
-    the last bytes of all rows, then the ones before, which compresses well."""
-    parts = [np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8)[:, :width].T for c, width in zip(columns, WIDTHS, strict=True)]
+def pack(columns: list[np.ndarray], widths: tuple[int, ...]) -> bytes:
+    """Columns of 64-bit numbers, of each only ``widths`` bytes, the lowest: the
+    last bytes of all rows, then the ones before, which compresses well."""
+    parts = [np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8)[:, :width].T for c, width in zip(columns, widths, strict=True)]
     return np.concatenate(parts).tobytes()
 
 
-def unpack(packed: bytes) -> list[np.ndarray]:
-    rows = np.frombuffer(packed, np.uint8).reshape(sum(WIDTHS), -1)
+def unpack(packed: bytes, widths: tuple[int, ...]) -> list[np.ndarray]:
+    rows = np.frombuffer(packed, np.uint8).reshape(sum(widths), -1)
     columns, at = [], 0
-    for width in WIDTHS:
+    for width in widths:
         column = np.zeros((rows.shape[1], 8), np.uint8)
         column[:, :width] = rows[at : at + width].T
         columns.append(column.view(np.int64).ravel())
@@ -122,30 +124,47 @@ def _announce(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
             [
                 pa.array(bucket[order][edges[:-1]].astype(np.int32)),
                 pa.array(known[order][edges[:-1]]),
-                pa.array([pack([c[a:b] for c in columns]) for a, b in zip(edges, edges[1:], strict=False)], pa.binary()),
+                pa.array([pack([c[a:b] for c in columns], STRETCH) for a, b in zip(edges, edges[1:], strict=False)], pa.binary()),
             ],
             ["bucket", "known", "stretches"],
         )
 
 
-def _reply(content: np.ndarray, doc_id: np.ndarray, start: np.ndarray, kind: np.ndarray) -> pa.RecordBatch:
-    """What is known about the stretches of each document. Part of the content's
-    hash tells apart texts of one doc_id."""
+def _reply(content: np.ndarray, doc_id: np.ndarray, start: np.ndarray, kind: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """What is known about stretches, packed by the bucket of their documents.
+    Part of the content's hash tells apart texts of one doc_id."""
+    bucket = (mix(doc_id.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((doc_id, bucket))
+    bucket, columns = bucket[order], (doc_id[order], (content % 2**28 << 34 | start << 2 | kind)[order])
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    packed = [pack([c[a:b] for c in columns], REPLY) for a, b in zip(edges, edges[1:], strict=False)]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]]), pa.array(packed, pa.binary())], ["bucket", "replies"])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All that is known about each document of a bucket."""
+    parts = [unpack(packed.as_buffer(), REPLY) for batch in batches for packed in batch["replies"]]
+    if not parts:
+        return
+    doc_id, value = map(np.concatenate, zip(*parts, strict=True))
+    parts.clear()
     order = np.argsort(doc_id, kind="stable")
-    value = (content % 2**28 << 34 | start << 2 | kind)[order]
-    edges = np.flatnonzero(np.append(True, np.diff(doc_id[order]) != 0)) if len(order) else order
-    lists = pa.ListArray.from_arrays(pa.array(np.append(edges, len(order)).astype(np.int32)), pa.array(value))
-    return pa.RecordBatch.from_arrays([pa.array(doc_id[order][edges]), lists], ["doc_id", "found"])
+    doc_id, value = doc_id[order], value[order]
+    edges = np.append(np.flatnonzero(np.append(True, doc_id[1:] != doc_id[:-1])), len(doc_id))
+    for at in range(0, len(edges) - 1, 1000):
+        cut = edges[at : at + 1001]
+        lists = pa.ListArray.from_arrays(pa.array((cut - cut[0]).astype(np.int32)), pa.array(value[cut[0] : cut[-1]]))
+        yield pa.RecordBatch.from_arrays([pa.array(doc_id[cut[:-1]]), lists], ["doc_id", "found"])
 
 
-def _judge(batches: Iterator[pa.RecordBatch], many: int) -> Iterator[pa.RecordBatch]:
+def _judge(batches: Iterator[pa.RecordBatch], many: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Compares all stretches of a bucket by their hashes."""
     waiting = []
     for batch in batches:
         for known, packed in zip(batch["known"].to_pylist(), batch["stretches"], strict=True):
-            columns = unpack(packed.as_buffer())
+            columns = unpack(packed.as_buffer(), STRETCH)
             if known:
-                yield _reply(*columns[1:], np.full(len(columns[0]), WHOLE))
+                yield _reply(*columns[1:], np.full(len(columns[0]), WHOLE), buckets)
             else:
                 waiting.append(columns)
     if not waiting:
@@ -155,7 +174,8 @@ def _judge(batches: Iterator[pa.RecordBatch], many: int) -> Iterator[pa.RecordBa
     first, several, apart = firsts(fingerprint, content, doc_id)
     kind = np.where(first, np.where(several > many, CROWDED, PARTLY), WHOLE)
     told = ~first | (several > 1) & apart
-    yield _reply(content[told], doc_id[told], start[told], kind[told])
+    if told.any():
+        yield _reply(content[told], doc_id[told], start[told], kind[told], buckets)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,9 +330,9 @@ def remove_repeats(documents: DataFrame, shard_bytes: int = SHARD_BYTES, many: i
         lambda batches: _announce(batches, buckets), "bucket int, known boolean, stretches binary"
     )
     replies = hashes.repartitionById(buckets, "bucket").mapInArrow(
-        lambda batches: _judge(batches, many), "doc_id long, found array<long>"
+        lambda batches: _judge(batches, many, buckets), "bucket int, replies binary"
     )
-    replies = replies.groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+    replies = replies.repartitionById(buckets, "bucket").mapInArrow(_by_document, "doc_id long, found array<long>")
 
     texts = rows.repartition("doc_id").withColumn("version", F.xxhash64("text"))
     # Both joins keep all texts, so that Spark shuffles these once for the two.

@@ -199,3 +199,11 @@ def test_late_file_rebuilds_its_own_month_only(spark):
     plan = store.stored_readings(schema, paths.readings, months)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 2019-06-30", plan), plan
     assert "site=east" in plan and "site=west" not in plan
+
+
+def test_lines_of_whole_files_are_split_once(spark):
+    """Neither the file's lines nor a filter on the verdict may repeat the split of a line."""
+    files = spark.createDataFrame([("east", "a.dat", LATER, b"x")], "site string, file_path string, received_at timestamp_ntz, content binary")
+    for kept in (raw.readings_from(raw.parsed_files(files)), raw.rejects_from(raw.parsed_files(files))):
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 2, plan  # the header's and the line's

@@ -207,3 +207,17 @@ def test_lines_of_whole_files_are_split_once(spark):
     for kept in (raw.readings_from(raw.parsed_files(files)), raw.rejects_from(raw.parsed_files(files))):
         plan = kept._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("regexp_extract_all") == 2, plan  # the header's and the line's
+
+
+def test_backlog_of_small_files_is_one_batch(spark):
+    """Made-up files: 300 that landed together, each with one reading."""
+    config = sites(spark, [site("east", 10.0, 0.0)])
+    line = lambda k: f"2019-09-01  09:{k // 60:02d}:{k % 60:02d}.000  2  400.0  1.9  0.1  1"
+    files = [(LATER, log_file("east", f"S{k}.dat", [HEADER, line(k)], LATER)) for k in range(300)]
+
+    def start(landing, root):
+        return streams.dedup_query(spark, landing, config, f"{root}/out", f"{root}/checkpoint")
+
+    kept = spark.read.parquet(f"{_run(spark, start, files, waves=1)}/out")
+    assert kept.count() == 300
+    assert kept.select("epoch").distinct().count() == 1

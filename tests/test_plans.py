@@ -30,3 +30,13 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
             "MPVPosition:double>") in plan
     header_plan = _plan(jobs.header_variants(spark, small))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(line_no,1\)", header_plan), header_plan
+
+
+def test_lines_stay_in_place_when_bound_to_headers(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files' layouts were over the limit
+    try:
+        plan = _plan(jobs.read_raw_logs(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -40,3 +40,9 @@ def test_lines_stay_in_place_when_bound_to_headers(spark, small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_audit_parses_the_lines_once(spark, small):
+    plan = _plan(jobs.l0_audit(spark, small))
+    assert "line:binary" not in plan  # the parsed lines are stored
+    assert len(re.findall(r"Window \[row_number", plan)) == 1

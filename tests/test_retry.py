@@ -81,3 +81,10 @@ def test_stopped_after_a_write(spark, monkeypatch, inputs, unbroken, write, call
         replay(spark, inputs, root)
     replay(spark, inputs, root)
     assert tables(spark, root) == unbroken
+
+
+def test_replay_parses_all_batches_together(spark, monkeypatch, inputs, unbroken):
+    root, parse, calls = seeded(spark, inputs), l0.parsed_lines, []
+    monkeypatch.setattr(l0, "parsed_lines", lambda *args: calls.append(args) or parse(*args))
+    replay(spark, inputs, root)
+    assert len(calls) == 1 and tables(spark, root) == unbroken

@@ -88,3 +88,15 @@ def test_select_raw_files(spark):
     both = lines.unionByName(sync)
     kept = sorted(r[0] for r in raw.select_raw_files(both, ["201908"], "sync").collect())
     assert kept == ["gei/east/raw/2019/09/a-201908.dat"]
+
+
+def test_only_lines_of_files_with_copies_are_shuffled(spark):
+    whole = raw.without_copies(log_lines(spark, _file_a(), _file_b()))
+    assert whole.count() == 11
+    assert "Exchange" not in whole._jdf.queryExecution().executedPlan().toString()
+    # Line 64 of a long made-up file starts a new block of line numbers; one line in each of two blocks comes twice.
+    long_file = log_file("west", "WEST1-20190901-000000Z-DataLog_User.dat", [f"line {n}" for n in range(1, 201)])
+    lines = log_lines(spark, _file_a(), long_file, [long_file[62], long_file[63], long_file[199]], _file_b(), _file_b())
+    assert {tuple(r) for r in raw.copied_files(lines).select("file_path").collect()} == {(long_file[0][1],), (_file_b()[0][1],)}
+    kept = [tuple(r) for r in raw.without_copies(lines).collect()]
+    assert len(kept) == len(set(kept)) == 8 + 200 + 3

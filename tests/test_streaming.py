@@ -221,3 +221,21 @@ def test_backlog_of_small_files_is_one_batch(spark):
     kept = spark.read.parquet(f"{_run(spark, start, files, waves=1)}/out")
     assert kept.count() == 300
     assert kept.select("epoch").distinct().count() == 1
+
+
+def test_many_arrival_folders_are_listed_by_few_tasks(spark):
+    """Made-up files: one arrival folder each, many more than there are cores."""
+    most = 4 * spark.sparkContext.defaultParallelism
+    arrivals = [LATER + dt.timedelta(seconds=k) for k in range(most + 40)]
+    files = [(at, log_file("east", f"S{k}.dat", [HEADER, "junk"], at)) for k, at in enumerate(arrivals)]
+    runs = []
+
+    def start(landing, root):
+        runs.append(streams.rejects_stream(spark, landing, f"{root}/out", f"{root}/checkpoint"))
+        return runs[-1]
+
+    assert spark.read.parquet(f"{_run(spark, start, files, waves=1)}/out").count() == len(files)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(runs[0].runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= most

@@ -100,3 +100,11 @@ def test_only_lines_of_files_with_copies_are_shuffled(spark):
     assert {tuple(r) for r in raw.copied_files(lines).select("file_path").collect()} == {(long_file[0][1],), (_file_b()[0][1],)}
     kept = [tuple(r) for r in raw.without_copies(lines).collect()]
     assert len(kept) == len(set(kept)) == 8 + 200 + 3
+
+
+def test_a_few_idle_cores_are_no_reason_to_shuffle_all_lines(spark):
+    cores = spark.sparkContext.defaultParallelism
+    lines = log_lines(spark, _file_a(), _file_b())
+    for partitions, moved in ((cores - 1, False), (1, True)):
+        plan = raw.decoded_lines(lines.coalesce(partitions))._jdf.queryExecution().executedPlan().toString()
+        assert ("Exchange" in plan) == moved
